@@ -7,7 +7,7 @@ narrow except :func:`latest_landings`, which shuffles once by file path.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fxlake import schemas
@@ -60,9 +60,21 @@ def rates_files(landings: DataFrame) -> DataFrame:
 
 
 def latest_landings(landings: DataFrame) -> DataFrame:
-    """Each path's latest landing: greatest ``file_mtime``, then ``payload_id``."""
-    w = Window.partitionBy("file_path").orderBy(F.desc("file_mtime"), F.desc("payload_id"))
-    return landings.withColumn("_n", F.row_number().over(w)).where("_n = 1").drop("_n")
+    """Each path's latest landing: greatest ``file_mtime``, then ``payload_id``.
+
+    The winner is picked on the narrow columns alone (partial aggregation,
+    one row per path and task), and the wide payloads are then kept by a
+    semi-join, so document texts are never sorted.
+    """
+    winners = landings.groupBy("file_path").agg(
+        F.max_by("payload_id", F.struct("file_mtime", "payload_id")).alias("payload_id")
+    )
+    return landings.join(winners.select("payload_id"), "payload_id", "left_semi")
+
+
+def landing_order() -> list[Column]:
+    """Load order of landings: modification time, then landing id."""
+    return [F.col("file_mtime"), F.col("payload_id")]
 
 
 def rejection_reason(docs: DataFrame) -> Column:

@@ -76,3 +76,18 @@ def revision_history(versions: DataFrame) -> DataFrame:
         )
         .where("n_rates >= 2")
     )
+
+
+def upsert_mart(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Merge recomputed mart rows into a published mart.
+
+    Every ``source`` key takes the source's rate and changes
+    (``refreshed`` = true); target keys missing from the source keep their
+    values (``refreshed`` = false).
+    """
+    cols = [*schemas.KEY, "rate", "change_1d", "change_7d"]
+    src = source.select(*cols, F.lit(True).alias("refreshed"))
+    kept = target.join(source.select(*schemas.KEY), list(schemas.KEY), "left_anti").select(
+        *cols, F.lit(False).alias("refreshed")
+    )
+    return kept.unionByName(src)

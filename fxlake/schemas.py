@@ -52,3 +52,14 @@ RATES_FILE = "fx_rates.json"
 
 # Validation statuses of a raw file, in the order they are tested.
 STATUSES = ("bad_json", "bad_base", "bad_rates", "no_rows", "ok")
+
+# Keyed staging of the incremental path also keeps the winning landing.
+STAGING_KEYED = T.StructType(STAGING.fields + [T.StructField("payload_id", T.LongType())])
+
+RAW_LOG = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("file_path", T.StringType()),
+    T.StructField("raw_payload", T.StringType()),
+    T.StructField("payload_id", T.LongType()),
+    T.StructField("load_ts", T.TimestampType()),
+])

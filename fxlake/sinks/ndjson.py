@@ -8,9 +8,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
+JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
 
 
 def write_ndjson(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
@@ -24,3 +26,24 @@ def write_ndjson(df: DataFrame, path: str, partition_by: Sequence[str] = (), mod
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)
+
+
+def json_line(*fields: Column) -> Column:
+    """One JSON object of ``fields`` with nulls written and microsecond times."""
+    return F.to_json(F.struct(*fields), JSON_OPTIONS)
+
+
+def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write the ``value`` text column, one file per partition folder.
+
+    Rows are shuffled by the folder columns so each folder (one source
+    document) is written by one task as one file; every line, the last one
+    included, ends in a newline.
+    """
+    (
+        lines.repartition(*partition_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by)
+        .text(path)
+    )
