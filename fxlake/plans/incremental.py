@@ -94,24 +94,42 @@ class IncrementalLoader:
     def raw_log(self) -> DataFrame:
         return layers.read_or_empty(self.spark, self.lake.raw_log, schemas.RAW_LOG)
 
-    def load(self, landings: DataFrame, load_ts: dt.datetime) -> LoadReport:
-        """Load ``landings`` (payload_id, file_path, payload, file_mtime) in load order."""
+    def logged_batches(self) -> set[int]:
+        """Stream batch ids whose log appends are complete (a small set of integers)."""
+        path = self.lake.table("logged_batches")
+        if not layers.exists(self.spark, path):
+            return set()
+        return {r[0] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
+
+    def load(self, landings: DataFrame, load_ts: dt.datetime, batch_id: int | None = None) -> LoadReport:
+        """Load ``landings`` (payload_id, file_path, payload, file_mtime) in load order.
+
+        With ``batch_id`` (a stream micro-batch), the raw log and quarantine
+        are appended only when that batch is not logged yet, so a replayed
+        micro-batch logs nothing twice; staging and mart upserts are
+        idempotent by themselves.
+        """
         spark, lake = self.spark, self.lake
+        replayed = batch_id is not None and batch_id in self.logged_batches()
         judged_path = lake.scratch("judged")
         judged = judged_documents(
             landings.select("payload_id", "file_path", "payload", "file_mtime")
         )
-        judged.drop("days").write.parquet(judged_path + "/docs")
-        accepted_rows(judged).write.parquet(judged_path + "/rows")
-        docs = spark.read.parquet(judged_path + "/docs")
-        rows = spark.read.parquet(judged_path + "/rows")
-
-        rejected = docs.where(F.col("reason").isNotNull())
-        rejected.select(
-            "payload_id", "file_path", "reason", "payload", F.lit(load_ts).alias("load_ts")
-        ).write.mode("append").parquet(lake.quarantine)
-
-        self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts)
+        judged.write.parquet(judged_path)
+        docs = spark.read.parquet(judged_path)
+        rows = accepted_rows(docs)
+
+        if not replayed:
+            rejected = docs.where(F.col("reason").isNotNull())
+            rejected.select(
+                "payload_id", "file_path", "reason", "payload", F.lit(load_ts).alias("load_ts"),
+                F.lit(batch_id).cast("bigint").alias("batch_id"),
+            ).write.mode("append").parquet(lake.quarantine)
+            self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
+            if batch_id is not None:
+                spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+                    lake.table("logged_batches")
+                )
 
         batch = last_loaded(rows).withColumn("load_ts", F.lit(load_ts))
         written = self._upsert_staging(batch)
@@ -125,12 +143,13 @@ class IncrementalLoader:
         ).first()
         return LoadReport(written, gate, int(counts["a"]), int(counts["r"]))
 
-    def _append_raw_log(self, accepted: DataFrame, load_ts: dt.datetime) -> None:
+    def _append_raw_log(self, accepted: DataFrame, load_ts: dt.datetime, batch_id: int | None) -> None:
         last_id = self.raw_log().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
         keys = accepted.select("file_mtime", "payload_id")
         ids = sequence_ids(self.spark, keys, ["file_mtime", "payload_id"], self.lake.scratch("log_ids"), int(last_id))
         log = accepted.join(ids.select("payload_id", "id"), "payload_id").select(
-            "id", "file_path", F.col("payload").alias("raw_payload"), "payload_id", F.lit(load_ts).alias("load_ts")
+            "id", "file_path", F.col("payload").alias("raw_payload"), "payload_id", F.lit(load_ts).alias("load_ts"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         log.write.mode("append").parquet(self.lake.raw_log)
 

@@ -62,4 +62,5 @@ RAW_LOG = T.StructType([
     T.StructField("raw_payload", T.StringType()),
     T.StructField("payload_id", T.LongType()),
     T.StructField("load_ts", T.TimestampType()),
+    T.StructField("batch_id", T.LongType()),
 ])

@@ -64,11 +64,15 @@ def replace_partitions(
 ) -> None:
     """Overwrite only the partitions present in ``df``.
 
-    ``df`` may read the table at ``path``; it is written to ``scratch`` first,
-    which cuts that lineage, and the table is overwritten from the copy.
+    ``df`` may read the table at ``path``; it is then written to ``scratch``
+    first, which cuts that lineage, and the table is overwritten from the
+    copy.  A table that does not exist yet is written directly.
     """
-    df.write.mode("overwrite").parquet(scratch)
-    staged = spark.read.parquet(scratch)
+    if exists(spark, path):
+        df.write.mode("overwrite").parquet(scratch)
+        staged = spark.read.parquet(scratch)
+    else:
+        staged = df
     out = staged.repartition(*partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
@@ -78,3 +82,13 @@ def replace_partitions(
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def replace_partitions_whole(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:
+    """Replace an unpartitioned table with ``df``, which may read it.
+
+    ``df`` is written to ``scratch`` first, then the table is overwritten
+    from that copy, so the table is never read and overwritten in one plan.
+    """
+    df.write.mode("overwrite").parquet(scratch)
+    spark.read.parquet(scratch).write.mode("overwrite").parquet(path)
