@@ -241,3 +241,27 @@ def ndjson_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_mart(spark: SparkSession, folder: str) -> DataFrame:
     return staging_plan.replace_mart(spark, folder).select(*schemas.KEY, "rate", "change_1d", "change_7d")
+
+
+def sql_transform_run(spark: SparkSession, folder: str, sql_text: str | None = None) -> DataFrame:
+    """Apply a SQL transform (default: the shipped mart SQL) and publish the merged mart."""
+    from fxlake.plans import transform
+
+    lake = Lake.fresh(spark, "sql-transform")
+    merged = transform.apply_sql(
+        spark, sql_text or transform.builtin_mart_sql(), staging_plan.staging(spark, folder), staging_plan.mart(spark, folder)
+    )
+    out = merged.withColumn("load_ts", F.lit(_now()))
+    layers.replace(out, lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
+    return spark.read.parquet(lake.mart).select(*schemas.KEY, "rate", "change_1d", "change_7d", "refreshed")
+
+
+def fetch_and_land(spark: SparkSession, requests: DataFrame, transport, lake: Lake, concurrency: int = 8) -> DataFrame:
+    """Fetch every request, land the responses in the raw zone, and scan them back."""
+    from fxlake.sources import rates_service
+
+    responses_path = lake.table("responses")
+    rates_service.fetch_rates(requests, transport, concurrency).write.mode("append").parquet(responses_path)
+    responses = spark.read.parquet(responses_path)
+    land_raw_zone(O.latest_landings(rates_service.landings_from_responses(responses)), lake.raw_zone)
+    return scan_zone(spark, lake.raw_zone)

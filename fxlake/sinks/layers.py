@@ -4,6 +4,11 @@ Parquet tables have no transactions, so a partition-scoped replace first
 materializes the new partitions under a scratch folder and only then
 overwrites exactly those partitions of the table (dynamic partition
 overwrite).  Reading and overwriting the same files in one plan is never done.
+
+Partitioned writes shuffle by the partition columns into the session's
+shuffle partition count, so each folder is written by one task and the
+write runs on every core; dynamic overwrite, which commits folder by folder,
+is used only when the table already exists.
 """
 
 from __future__ import annotations
@@ -32,6 +37,35 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
+def _by_folder(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    out = df.repartition(n, *partition_by)
+    if sort_by:
+        out = out.sortWithinPartitions(*partition_by, *sort_by)
+    return out
+
+
+def write_partitioned(
+    df: DataFrame,
+    path: str,
+    partition_by: Sequence[str],
+    sort_by: Sequence[str] = (),
+    fmt: str = "parquet",
+    only_present: bool = False,
+) -> None:
+    """Write ``df`` into one folder per value of ``partition_by``.
+
+    With ``only_present`` and an existing table, only the folders present in
+    ``df`` are replaced; otherwise the whole table is.
+    """
+    writer = _by_folder(df, partition_by, sort_by).write.mode("overwrite").partitionBy(*partition_by)
+    if only_present and exists(df.sparkSession, path):
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = writer.option("partitionOverwriteMode", "static")
+    writer.format(fmt).save(path)
+
+
 def replace(
     df: DataFrame,
     path: str,
@@ -43,15 +77,11 @@ def replace(
     With ``partition_by``, rows are shuffled by the partition columns so that
     each partition folder gets one file, sorted within by ``sort_by``.
     """
-    out = df
-    if partition_by:
-        out = out.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    writer = out.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+        write_partitioned(df, path, partition_by, sort_by)
+        return
+    out = df.sortWithinPartitions(*sort_by) if sort_by else df
+    out.write.mode("overwrite").parquet(path)
 
 
 def replace_partitions(
@@ -70,18 +100,8 @@ def replace_partitions(
     """
     if exists(spark, path):
         df.write.mode("overwrite").parquet(scratch)
-        staged = spark.read.parquet(scratch)
-    else:
-        staged = df
-    out = staged.repartition(*partition_by)
-    if sort_by:
-        out = out.sortWithinPartitions(*partition_by, *sort_by)
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .parquet(path)
-    )
+        df = spark.read.parquet(scratch)
+    write_partitioned(df, path, partition_by, sort_by, only_present=True)
 
 
 def replace_partitions_whole(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fxlake.sinks.layers import write_partitioned
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSxxx"
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": TIMESTAMP_FORMAT}
 
@@ -40,10 +42,4 @@ def write_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> Non
     document) is written by one task as one file; every line, the last one
     included, ends in a newline.
     """
-    (
-        lines.repartition(*partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by)
-        .text(path)
-    )
+    write_partitioned(lines, path, partition_by, fmt="text", only_present=True)
