@@ -56,6 +56,7 @@ def typed_fields(line: Column, scale: int = 18) -> dict[str, Column]:
         bad = bad | (_given(doc, name) & value.isNull())
     values["bad"] = bad
     values["rate_field_present"] = F.coalesce(_field(doc, "rate").isNotNull(), F.lit(False))
+    values["fx_date_text"] = _text(doc, "fx_date")
     return values
 
 

@@ -22,6 +22,7 @@ from fxlake.operators import series
 from fxlake.sinks import layers
 from fxlake.sinks.ndjson import json_line, write_lines
 from fxlake.sinks.raw_zone import land_raw
+from fxlake.functions.ndjson import is_blank, typed_fields
 from fxlake.sources.ndjson import read_files, read_lines, run_date_of
 
 SNAP_SCALE = 9
@@ -68,14 +69,22 @@ def source_path(processed_file) -> object:
 def export_flat(spark: SparkSession, docs: DataFrame, zone: str, load_ts: dt.datetime, scale: int = 18, strict: bool = False) -> DataFrame:
     """Write documents as NDJSON under ``zone`` and read the lines back.
 
-    Returns ``source_path``, ``line_no`` and the typed fields of every
-    non-empty line, with ``rate_field_present``.
+    With ``strict`` the lines are loaded like any processed file (typed
+    date, failing files left out); otherwise every non-empty line is
+    returned with its date text as written and ``rate_field_present``.
     """
     write_lines(flat_lines(docs, load_ts, scale, strict), zone, FOLDERS)
     lines = read_files(spark, zone).select(
         source_path(F.col("file")).alias("source_path"), F.lit(0).alias("line_no"), "line"
     )
-    return read_lines(lines, scale, path="source_path").rows
+    if strict:
+        return read_lines(lines, scale, path="source_path").rows
+    fields = typed_fields(F.col("line"), scale)
+    return lines.where(~is_blank(F.col("line"))).select(
+        "source_path",
+        fields["fx_date_text"].alias("fx_date"),
+        *[fields[f].alias(f) for f in ("base", "symbol", "rate", "load_ts", "rate_field_present")],
+    )
 
 
 @dataclass

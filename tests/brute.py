@@ -158,3 +158,57 @@ def changes(rows: dict, lags=(1, 7)) -> dict:
                 diffs.append(None if prev is None or rate is None else rate - prev)
             out[(date, base, symbol)] = (rate, *diffs)
     return out
+
+
+def read_line(line: str, scale: int = 18):
+    """Typed fields of one NDJSON line, or None when the line is unreadable."""
+    try:
+        obj = json.loads(line, parse_float=Decimal, parse_int=Decimal, parse_constant=_reject_constant)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+    out = {}
+    d = obj.get("fx_date")
+    out["fx_date"] = None if d is None else (strict_date(d) if isinstance(d, str) else None)
+    if d is not None and out["fx_date"] is None:
+        return None
+    for f in ("base", "symbol"):
+        v = obj.get(f)
+        out[f] = v if v is None or isinstance(v, str) else rate_text(v)
+    r = obj.get("rate")
+    out["rate"] = None if r is None else to_decimal(rate_text(r), scale)
+    if r is not None and out["rate"] is None:
+        return None
+    ts = obj.get("load_ts")
+    if ts is None:
+        out["load_ts"] = None
+    else:
+        try:
+            parsed = dt.datetime.fromisoformat(ts)
+        except (TypeError, ValueError):
+            return None
+        if parsed.tzinfo is None:
+            return None
+        out["load_ts"] = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return out
+
+
+def read_files(lines: list[dict], scale: int = 18) -> list[dict]:
+    """Rows of the processed files that load whole; blank lines skipped."""
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r["file_path"], []).append(r)
+    out = []
+    for path, rows in by_file.items():
+        typed = []
+        for r in rows:
+            if r["line"].strip() == "":
+                continue
+            t = read_line(r["line"], scale)
+            if t is None:
+                typed = None
+                break
+            typed.append({"file_path": path, "line_no": r["line_no"], **t})
+        out.extend(typed or [])
+    return out
