@@ -36,19 +36,15 @@ def rates_map(doc: Column) -> Column:
     return F.try_variant_get(doc, "$.rates", "map<string,variant>")
 
 
-def day_texts(rates: Column) -> Column:
+def day_texts(doc: Column) -> Column:
     """map<day, map<symbol, rate text>> with NULL for a day that is no object.
 
-    A rate's text is the number as written for a JSON number, the content for
-    a JSON string and NULL for JSON null.
+    One cast of the parsed document: a day that is not an object becomes
+    NULL on its own, the other days are kept.  A rate's text is the number
+    as written for a JSON number, the content for a JSON string and NULL for
+    JSON null.
     """
-    return F.transform_values(
-        rates,
-        lambda _day, value: F.transform_values(
-            F.try_variant_get(value, "$", "map<string,variant>"),
-            lambda _sym, rate: F.try_variant_get(rate, "$", "string"),
-        ),
-    )
+    return F.try_variant_get(doc, "$.rates", "map<string,map<string,string>>")
 
 
 def status(doc: Column, rates: Column, days: Column) -> Column:

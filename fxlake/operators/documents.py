@@ -35,7 +35,7 @@ def parse_documents(landings: DataFrame, payload: str = "payload") -> DataFrame:
     """
     doc = landings.withColumn("_doc", D.parse(F.col(payload)))
     doc = doc.withColumn("_rates", D.rates_map(F.col("_doc")))
-    doc = doc.withColumn("days", D.day_texts(F.col("_rates")))
+    doc = doc.withColumn("days", D.day_texts(F.col("_doc")))
     days = F.col("days")
     non_empty = F.filter(F.map_entries(days), lambda e: F.coalesce(F.size(e["value"]) > 0, F.lit(False)))
     dates = F.transform(non_empty, lambda e: D.strict_date(e["key"]))
@@ -115,10 +115,14 @@ def flatten_rates(docs: DataFrame, *keep: str) -> DataFrame:
     Columns: the ``keep`` columns, ``payload_id``, ``fx_date_text``, ``base``
     (the document's own), ``symbol`` and ``rate_text``.  A day that is no
     object is skipped; other days of the document stay.
+
+    The status test sits inside the exploded expression rather than in a
+    filter: a filter would be pushed below the parse and evaluate it once
+    per reference, while the projection parses each document once.
     """
-    days = docs.where(F.col("status") == "ok").select(
+    days = docs.select(
         *keep, "payload_id", F.col("doc_base").alias("base"),
-        F.explode("days").alias("fx_date_text", "_day"),
+        F.explode(F.when(F.col("status") == "ok", F.col("days"))).alias("fx_date_text", "_day"),
     )
     return days.select(
         *keep, "payload_id", "fx_date_text", "base",
@@ -133,7 +137,7 @@ def conform_rates(docs: DataFrame, *keep: str, scale: int = 18) -> DataFrame:
     fractional digits; a null rate stays null.  A document with any value
     that does not convert yields no row at all (see :func:`conform_failures`).
     """
-    ok = docs.where((F.col("status") == "ok") & F.col("converts"))
+    ok = docs.withColumn("status", F.when(F.col("converts"), F.col("status")))
     flat = flatten_rates(ok, *keep)
     return flat.select(
         *keep, "payload_id",

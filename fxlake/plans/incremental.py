@@ -48,7 +48,7 @@ def judged_documents(landings: DataFrame) -> DataFrame:
 
 def accepted_rows(judged: DataFrame) -> DataFrame:
     """Typed observations of accepted documents, with their load order."""
-    ok = judged.where(F.col("reason").isNull())
+    ok = judged.withColumn("status", F.when(F.col("reason").isNull(), F.col("status")))
     return O.conform_rates(ok, "file_mtime").select(
         "fx_date", "base", "symbol", "rate", "payload_id", "file_mtime"
     )

@@ -44,9 +44,7 @@ def flat_lines(docs: DataFrame, load_ts: dt.datetime, scale: int = 18, strict: b
     it is null or not a number.
     """
     folders = [O.path_segment(F.col("file_path"), name).alias(name) for name in FOLDERS]
-    ok = docs.where(F.col("status") == "ok")
-    if strict:
-        ok = ok.where(F.col("converts"))
+    ok = docs.withColumn("status", F.when(F.col("converts"), F.col("status"))) if strict else docs
     flat = O.flatten_rates(ok, "file_path")
     line = json_line(
         F.col("fx_date_text").alias("fx_date"),
