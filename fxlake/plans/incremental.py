@@ -78,11 +78,21 @@ class LoadReport:
 class IncrementalLoader:
     """Loads landings into one lake; every load stamps a single load time."""
 
-    def __init__(self, spark: SparkSession, lake: Lake, enforce_gate: bool = True, refresh_mart: bool = True):
+    def __init__(
+        self,
+        spark: SparkSession,
+        lake: Lake,
+        enforce_gate: bool = True,
+        refresh_mart: bool = True,
+        full_refresh: bool = False,
+        lookback_days: int = 31,
+    ):
         self.spark = spark
         self.lake = lake
         self.enforce_gate = enforce_gate
         self.refresh_mart = refresh_mart
+        self.full_refresh = full_refresh
+        self.lookback_days = lookback_days
         D.enable_duplicate_keys(spark)
 
     def staging(self) -> DataFrame:
@@ -134,7 +144,10 @@ class IncrementalLoader:
         batch = last_loaded(rows).withColumn("load_ts", F.lit(load_ts))
         written = self._upsert_staging(batch)
         if self.refresh_mart:
-            self._upsert_mart(load_ts)
+            if self.full_refresh:
+                self._upsert_mart(load_ts)
+            else:
+                self._refresh_mart(written, load_ts)
         gate = quality.quality_gate(self.staging(), self.mart())
         if self.enforce_gate:
             quality.enforce_gate(gate)
@@ -202,3 +215,50 @@ class IncrementalLoader:
         kept = current.where(F.col("fx_date").isin(dates))
         merged = merge.upsert(kept, new_rows.select(*MART_COLUMNS))
         layers.replace_partitions(spark, merged, lake.mart, lake.scratch("mart"), ["fx_date"], ["base", "symbol"])
+
+    def _refresh_mart(self, written: DataFrame, load_ts: dt.datetime) -> None:
+        """Recompute only the mart rows a load can change, exactly.
+
+        A key that was inserted or changed its rate alters its own changes
+        and those of the next 7 rows of its pair, so each touched pair is
+        recomputed from its earliest changed date on.  The lags of those rows
+        reach back at most 7 rows: a pair with at least 7 rows in the
+        ``lookback_days`` before that date is read from the recent date
+        partitions only (partition pruning); a sparser pair is read whole.
+        Gives the same mart as a full recompute when the mart was in step
+        with staging before the load.
+        """
+        spark, lake = self.spark, self.lake
+        changed = written.where((F.col("action") == "insert") | F.col("changed"))
+        starts = changed.groupBy(*schemas.PAIR).agg(F.min("fx_date").alias("_from"))
+        starts_path = lake.scratch("starts")
+        starts.write.parquet(starts_path)
+        starts = spark.read.parquet(starts_path)
+        first = starts.agg(F.min("_from")).first()[0]
+        if first is None:
+            return
+        low = first - dt.timedelta(days=self.lookback_days)
+        staging = self.staging().select(*schemas.KEY, "rate")
+        recent = staging.where(F.col("fx_date") >= F.lit(low)).join(starts, list(schemas.PAIR))
+        covered = (
+            recent.where(F.col("fx_date") < F.col("_from"))
+            .groupBy(*schemas.PAIR).agg(F.count(F.lit(1)).alias("_prior"))
+            .where(F.col("_prior") >= 7)
+            .select(*schemas.PAIR)
+        )
+        near = recent.join(covered, list(schemas.PAIR), "left_semi")
+        sparse = starts.join(covered, list(schemas.PAIR), "left_anti")
+        whole = staging.join(sparse, list(schemas.PAIR))
+        rows = near.unionByName(whole)
+        fresh = mart_from_staging(rows, load_ts).join(starts, list(schemas.PAIR)).where(
+            F.col("fx_date") >= F.col("_from")
+        ).select(*MART_COLUMNS)
+        fresh_path = lake.scratch("mart_rows")
+        fresh.write.parquet(fresh_path)
+        fresh = spark.read.parquet(fresh_path)
+        dates = [r["fx_date"] for r in fresh.select("fx_date").distinct().collect()]
+        if not dates:
+            return
+        kept = self.mart().where(F.col("fx_date").isin(dates))
+        merged = merge.upsert(kept, fresh)
+        layers.replace_partitions(spark, merged, lake.mart, lake.scratch("mart"), ["fx_date"], ["base", "symbol"])

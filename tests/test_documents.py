@@ -146,3 +146,23 @@ def test_append_raw_log_ids_follow_load_order(spark, folders, tables, name):
     ok = sorted((r for r in rates if brute.accepted(r) is not None), key=lambda r: (r["file_mtime"], r["payload_id"]))
     expected = [(i + 1, r["file_path"], r["payload"], r["payload_id"]) for i, r in enumerate(ok)]
     assert_same(spark_rows(jobs.append_raw_log(spark, folders[name])), expected)
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_incremental_mart_refresh_equals_full_recompute(spark, folders, name):
+    from fxlake.lake import Lake
+    from fxlake.operators import series
+    from fxlake.plans.incremental import IncrementalLoader
+    import datetime as dt
+    from pyspark.sql import functions as F
+
+    loader = IncrementalLoader(spark, Lake.fresh(spark, "refresh-test"))
+    rates = jobs._rates_landings(spark, folders[name])
+    dates = sorted(r[0] for r in rates.select("run_date").distinct().collect())
+    cut = dates[len(dates) // 2]
+    loader.load(rates.where(F.col("run_date") < F.lit(cut)), dt.datetime(2026, 1, 1))
+    for day in dates[len(dates) // 2:][:3]:
+        loader.load(rates.where(F.col("run_date") == F.lit(day)), dt.datetime(2026, 1, 2))
+    expected = series.rate_changes(loader.staging().select("fx_date", "base", "symbol", "rate"))
+    cols = ["fx_date", "base", "symbol", "rate", "change_1d", "change_7d"]
+    assert_same(spark_rows(loader.mart().select(*cols)), spark_rows(expected.select(*cols)))
