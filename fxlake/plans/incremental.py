@@ -11,8 +11,10 @@ touched by a rejected document:
    crash after it can be repaired by replaying the log;
 4. reduce the accepted observations to the last loaded value per key and
    upsert it into staging, rewriting only the dates it touches;
-5. recompute the 1- and 7-row changes over all of staging and upsert them
-   into the mart, rewriting only the dates whose values change;
+5. recompute the 1- and 7-row changes of the pairs whose rates changed,
+   from their first changed date on, and upsert them into the mart,
+   rewriting only the dates they fall on (``full_refresh`` recomputes all
+   of staging instead);
 6. run the five quality checks on the written tables and fail the run
    unless each observes zero.
 

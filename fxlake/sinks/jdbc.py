@@ -1,10 +1,9 @@
 """Layer tables in a relational database over JDBC.
 
-Writes go in batches to a scratch table and are then merged with one
-set-based statement by the database, so a failed write never leaves a
-partly replaced layer.  Decimal columns are declared explicitly: without
-``createTableColumnTypes`` some drivers create a narrower numeric type and
-round rates silently.
+Writes go in batches over several parallel connections.  Decimal columns
+are declared explicitly: without ``createTableColumnTypes`` some drivers
+create a narrower numeric type and round rates silently.  Reads can be split
+into range reads on a column so that executors read in parallel.
 """
 
 from __future__ import annotations
