@@ -35,14 +35,22 @@ def instant(text: Column) -> Column:
     return F.try_to_timestamp(text, F.lit(INSTANT_PATTERN))
 
 
-def typed_fields(line: Column, scale: int = 18) -> dict[str, Column]:
-    """The five staging fields of a line and a ``bad`` flag.
+def parse_line(line: Column) -> Column:
+    """Variant of a line, NULL when it is not valid JSON.
+
+    Add it as a column of its own before :func:`typed_fields`, so the line
+    is parsed once and every field reads the parsed value.
+    """
+    return F.try_parse_json(line)
+
+
+def typed_fields(doc: Column, scale: int = 18) -> dict[str, Column]:
+    """The five staging fields of a parsed line and a ``bad`` flag.
 
     ``bad`` is true when the line is not a JSON object or a present, non-null
     field does not read as its type: a real yyyy-MM-dd date, a decimal rate
     (JSON number or string holding one) and an ISO-8601 load time.
     """
-    doc = F.try_parse_json(line)
     is_object = F.try_variant_get(doc, "$", "map<string,variant>").isNotNull()
     values = {
         "fx_date": D.strict_date(_text(doc, "fx_date")),

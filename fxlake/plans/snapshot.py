@@ -22,7 +22,7 @@ from fxlake.operators import series
 from fxlake.sinks import layers
 from fxlake.sinks.ndjson import json_line, write_lines
 from fxlake.sinks.raw_zone import land_raw
-from fxlake.functions.ndjson import is_blank, typed_fields
+from fxlake.functions.ndjson import is_blank, parse_line, typed_fields
 from fxlake.sources.ndjson import read_files, read_lines, run_date_of
 
 SNAP_SCALE = 9
@@ -77,8 +77,8 @@ def export_flat(spark: SparkSession, docs: DataFrame, zone: str, load_ts: dt.dat
     )
     if strict:
         return read_lines(lines, scale, path="source_path").rows
-    fields = typed_fields(F.col("line"), scale)
-    return lines.where(~is_blank(F.col("line"))).select(
+    fields = typed_fields(F.col("_doc"), scale)
+    return lines.where(~is_blank(F.col("line"))).withColumn("_doc", parse_line(F.col("line"))).select(
         "source_path",
         fields["fx_date_text"].alias("fx_date"),
         *[fields[f].alias(f) for f in ("base", "symbol", "rate", "load_ts", "rate_field_present")],

@@ -31,8 +31,8 @@ def read_lines(lines: DataFrame, scale: int = 18, path: str = "file_path") -> Nd
     fields of files that load; ``failed_files`` lists the others with their
     number of bad lines.
     """
-    kept = lines.where(~N.is_blank(F.col("line")))
-    fields = N.typed_fields(F.col("line"), scale)
+    kept = lines.where(~N.is_blank(F.col("line"))).withColumn("_doc", N.parse_line(F.col("line")))
+    fields = N.typed_fields(F.col("_doc"), scale)
     typed = kept.select(
         path, "line_no", *[fields[f].alias(f) for f in FIELDS], fields["bad"].alias("_bad"),
         fields["rate_field_present"].alias("rate_field_present"),
