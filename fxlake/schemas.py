@@ -8,7 +8,6 @@ RATE = T.DecimalType(37, 18)
 CHANGE = T.DecimalType(38, 18)
 
 # The snapshot path keeps nine fractional digits, like its warehouse type.
-SNAP_RATE = T.DecimalType(37, 9)
 SNAP_CHANGE = T.DecimalType(38, 9)
 
 KEY = ("fx_date", "base", "symbol")
@@ -32,16 +31,6 @@ MART = T.StructType([
     T.StructField("load_ts", T.TimestampType()),
 ])
 
-# Processed-zone lines are read with every field as text first, so that a
-# value that does not convert can be detected and its file rejected whole.
-NDJSON_TEXT = T.StructType([
-    T.StructField("fx_date", T.StringType()),
-    T.StructField("base", T.StringType()),
-    T.StructField("symbol", T.StringType()),
-    T.StructField("rate", T.StringType()),
-    T.StructField("load_ts", T.StringType()),
-])
-
 PAYLOADS = "fx_payloads"
 REQUESTS = "fx_requests"
 NDJSON = "fx_ndjson"
@@ -50,9 +39,6 @@ MART_TABLE = "fx_mart"
 
 RATES_FILE = "fx_rates.json"
 
-# Validation statuses of a raw file, in the order they are tested.
-STATUSES = ("bad_json", "bad_base", "bad_rates", "no_rows", "ok")
-
 # Keyed staging of the incremental path also keeps the winning landing.
 STAGING_KEYED = T.StructType(STAGING.fields + [T.StructField("payload_id", T.LongType())])
 
