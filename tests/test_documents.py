@@ -166,3 +166,13 @@ def test_incremental_mart_refresh_equals_full_recompute(spark, folders, name):
     expected = series.rate_changes(loader.staging().select("fx_date", "base", "symbol", "rate"))
     cols = ["fx_date", "base", "symbol", "rate", "change_1d", "change_7d"]
     assert_same(spark_rows(loader.mart().select(*cols)), spark_rows(expected.select(*cols)))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_conform_failures(spark, folders, tables, name):
+    expected = []
+    for r in tables[name]:
+        st, doc = brute.judge(r["payload"])
+        if st == "ok" and brute.conform(doc) is None:
+            expected.append((r["payload_id"], r["file_path"]))
+    assert_same(spark_rows(documents.conform_failures(spark, folders[name])), expected)

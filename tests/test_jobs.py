@@ -162,3 +162,11 @@ def test_compare_incremental_snapshot(spark, folders, payloads, name):
 @pytest.mark.parametrize("name", ["odd"])
 def test_sql_transform_run_equals_upsert_mart(spark, folders, name):
     assert_same(spark_rows(jobs.sql_transform_run(spark, folders[name])), spark_rows(staging.upsert_mart(spark, folders[name])))
+
+
+@pytest.mark.parametrize("name", FOLDERS)
+def test_ndjson_failed_files(spark, folders, ndjson, name):
+    loaded = {r["file_path"] for r in brute.read_files(ndjson[name])}
+    has_lines = {r["file_path"] for r in ndjson[name] if r["line"].strip()}
+    got = {r[0] for r in spark_rows(jobs.ndjson_failed_files(spark, folders[name]))}
+    assert got == has_lines - loaded
