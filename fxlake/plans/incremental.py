@@ -106,9 +106,9 @@ class IncrementalLoader:
     def raw_log(self) -> DataFrame:
         return layers.read_or_empty(self.spark, self.lake.raw_log, schemas.RAW_LOG)
 
-    def logged_batches(self) -> set[int]:
-        """Stream batch ids whose log appends are complete (a small set of integers)."""
-        path = self.lake.table("logged_batches")
+    def started_batches(self) -> set[int]:
+        """Stream batch ids whose load has started before (a small set of integers)."""
+        path = self.lake.table("started_batches")
         if not layers.exists(self.spark, path):
             return set()
         return {r[0] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
@@ -116,13 +116,19 @@ class IncrementalLoader:
     def load(self, landings: DataFrame, load_ts: dt.datetime, batch_id: int | None = None) -> LoadReport:
         """Load ``landings`` (payload_id, file_path, payload, file_mtime) in load order.
 
-        With ``batch_id`` (a stream micro-batch), the raw log and quarantine
-        are appended only when that batch is not logged yet, so a replayed
-        micro-batch logs nothing twice; staging and mart upserts are
-        idempotent by themselves.
+        With ``batch_id`` (a stream micro-batch) the raw log and quarantine
+        rows of the batch go to their own ``batch_id`` partition, which a
+        replay of the batch overwrites, so each landing is logged exactly
+        once whatever step a failed attempt reached.  A replayed batch also
+        refreshes the mart for all of its keys, since its first attempt may
+        have written staging but not the mart.
         """
         spark, lake = self.spark, self.lake
-        replayed = batch_id is not None and batch_id in self.logged_batches()
+        replayed = batch_id is not None and batch_id in self.started_batches()
+        if batch_id is not None and not replayed:
+            spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
+                lake.table("started_batches")
+            )
         judged_path = lake.scratch("judged")
         judged = judged_documents(
             landings.select("payload_id", "file_path", "payload", "file_mtime")
@@ -131,17 +137,12 @@ class IncrementalLoader:
         docs = spark.read.parquet(judged_path)
         rows = accepted_rows(docs)
 
-        if not replayed:
-            rejected = docs.where(F.col("reason").isNotNull())
-            rejected.select(
-                "payload_id", "file_path", "reason", "payload", F.lit(load_ts).alias("load_ts"),
-                F.lit(batch_id).cast("bigint").alias("batch_id"),
-            ).write.mode("append").parquet(lake.quarantine)
-            self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
-            if batch_id is not None:
-                spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-                    lake.table("logged_batches")
-                )
+        rejected = docs.where(F.col("reason").isNotNull()).select(
+            "payload_id", "file_path", "reason", "payload", F.lit(load_ts).alias("load_ts"),
+            F.lit(batch_id).cast("bigint").alias("batch_id"),
+        )
+        self._write_batch(rejected, lake.quarantine, batch_id)
+        self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
 
         batch = last_loaded(rows).withColumn("load_ts", F.lit(load_ts))
         written = self._upsert_staging(batch)
@@ -149,7 +150,8 @@ class IncrementalLoader:
             if self.full_refresh:
                 self._upsert_mart(load_ts)
             else:
-                self._refresh_mart(written, load_ts)
+                touched = written.withColumn("changed", F.lit(True)) if replayed else written
+                self._refresh_mart(touched, load_ts)
         gate = quality.quality_gate(self.staging(), self.mart())
         if self.enforce_gate:
             quality.enforce_gate(gate)
@@ -158,15 +160,26 @@ class IncrementalLoader:
         ).first()
         return LoadReport(written, gate, int(counts["a"]), int(counts["r"]))
 
+    def _write_batch(self, df: DataFrame, path: str, batch_id: int | None) -> None:
+        """Append rows, into a ``batch_id`` partition that a replay replaces."""
+        writer = df.write.partitionBy("batch_id")
+        if batch_id is None:
+            writer.mode("append").parquet(path)
+        else:
+            writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
     def _append_raw_log(self, accepted: DataFrame, load_ts: dt.datetime, batch_id: int | None) -> None:
-        last_id = self.raw_log().agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
+        earlier = self.raw_log()
+        if batch_id is not None:
+            earlier = earlier.where(F.col("batch_id").isNull() | (F.col("batch_id") != F.lit(batch_id)))
+        last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
         keys = accepted.select("file_mtime", "payload_id")
         ids = sequence_ids(self.spark, keys, ["file_mtime", "payload_id"], self.lake.scratch("log_ids"), int(last_id))
         log = accepted.join(ids.select("payload_id", "id"), "payload_id").select(
             "id", "file_path", F.col("payload").alias("raw_payload"), "payload_id", F.lit(load_ts).alias("load_ts"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
-        log.write.mode("append").parquet(self.lake.raw_log)
+        self._write_batch(log, self.lake.raw_log, batch_id)
 
     def _upsert_staging(self, batch: DataFrame) -> DataFrame:
         """Upsert ``batch`` (one row per key) and return the report of written keys."""

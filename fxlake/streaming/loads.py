@@ -125,24 +125,17 @@ class NdjsonStreamLoad:
         self.spark = spark
         self.lake = lake
 
-    def _done(self) -> set[int]:
-        path = self.lake.table("ndjson_batches")
-        if not layers.exists(self.spark, path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(path).collect()}
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if batch_id in self._done():
-            return
+        """Append the files of one micro-batch; a replay replaces its own partition."""
         loaded = read_lines(batch)
         tag = F.lit(batch_id).cast("bigint").alias("batch_id")
-        loaded.rows.select("file_path", "line_no", *schemas.STAGING.fieldNames(), tag).write.mode(
-            "append"
-        ).parquet(self.lake.staging)
-        loaded.failed_files.select("*", tag).write.mode("append").parquet(self.lake.quarantine)
-        self.spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
-            self.lake.table("ndjson_batches")
-        )
+        for df, path in (
+            (loaded.rows.select("file_path", "line_no", *schemas.STAGING.fieldNames(), tag), self.lake.staging),
+            (loaded.failed_files.select("*", tag), self.lake.quarantine),
+        ):
+            df.write.partitionBy("batch_id").mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic"
+            ).parquet(path)
 
     def run(self, folder: str, files_per_batch: int = 1) -> None:
         _run(arriving(self.spark, folder, NDJSON_LINES, files_per_batch), self.process,
@@ -157,7 +150,7 @@ class NdjsonStreamLoad:
         return layers.read_or_empty(self.spark, self.lake.staging, schema).drop("batch_id")
 
     def failed_files(self) -> DataFrame:
-        return self.spark.read.parquet(self.lake.quarantine)
+        return self.spark.read.parquet(self.lake.quarantine).drop("batch_id")
 
 
 def quality_counts(spark: SparkSession, folder: str, lake: Lake, files_per_batch: int = 1) -> DataFrame:

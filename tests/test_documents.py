@@ -176,3 +176,18 @@ def test_conform_failures(spark, folders, tables, name):
         if st == "ok" and brute.conform(doc) is None:
             expected.append((r["payload_id"], r["file_path"]))
     assert_same(spark_rows(documents.conform_failures(spark, folders[name])), expected)
+
+
+def test_replayed_stream_batch_logs_each_landing_once(spark, folders, tables):
+    import datetime as dt
+    from fxlake.lake import Lake
+    from fxlake.plans.incremental import IncrementalLoader
+
+    rates = jobs._rates_landings(spark, folders["odd"])
+    loader = IncrementalLoader(spark, Lake.fresh(spark, "replayed-batch"), enforce_gate=False)
+    loader.load(rates, dt.datetime(2026, 1, 1), batch_id=0)
+    loader.load(rates, dt.datetime(2026, 1, 2), batch_id=0)
+    log = spark_rows(loader.raw_log().select("id", "payload_id"))
+    ok = [r for r in brute.latest_landings(brute.rates_files(tables["odd"])) if brute.accepted(r) is not None]
+    assert sorted(i for i, _ in log) == list(range(1, len(ok) + 1))
+    assert len({p for _, p in log}) == len(ok)
