@@ -35,10 +35,7 @@ SQL = all_sql()
 
 
 def test_every_reference_sql_has_a_query():
-    assert set(SQL) <= set(QUERIES) | set(EXTRA)
-
-
-EXTRA: dict = {}
+    assert set(SQL) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder_name", ["odd", "sf0.01"])
