@@ -73,3 +73,43 @@ def change_inconsistencies(mart: DataFrame) -> DataFrame:
     return expected.where(~agrees).select(
         *schemas.KEY, "change_1d", "expected_1d", "change_7d", "expected_7d"
     )
+
+
+def series_gaps(rows: DataFrame) -> DataFrame:
+    """Weekdays missing inside each pair's series, each told holiday or lost.
+
+    A pair's calendar is every Monday to Friday from its first to its last
+    date; the calendar days it has no row for are its gaps.  The calendar is
+    generated from one span row per pair and matched to the rows on the full
+    key, so a pair with a long series is spread over many tasks instead of
+    one.  A gap is a ``holiday`` when no pair whose span covers that date has
+    a row for it (nothing was published that day), and ``lost`` when other
+    pairs have one.  The per-date tallies hold one row per calendar day.
+    """
+    observed = rows.select(*schemas.KEY).where(
+        " and ".join(f"{k} is not null" for k in schemas.KEY)
+    ).withColumn("_seen", F.lit(True))
+    spans = observed.groupBy(*schemas.PAIR).agg(
+        F.min("fx_date").alias("_first"), F.max("fx_date").alias("_last")
+    )
+    calendar = spans.select(
+        *schemas.PAIR, F.explode(F.sequence("_first", "_last")).alias("fx_date")
+    ).where(~F.dayofweek("fx_date").isin(1, 7))
+    marked = calendar.join(observed, list(schemas.KEY), "left").withColumn(
+        "_missing", F.col("_seen").isNull()
+    )
+    per_date = marked.groupBy("fx_date").agg(
+        F.count_if("_missing").alias("pairs_missing"),
+        F.count(F.lit(1)).alias("pairs_spanning"),
+    )
+    gaps = marked.where("_missing").select(*schemas.KEY)
+    return gaps.join(per_date, "fx_date").select(
+        *schemas.PAIR,
+        "fx_date",
+        F.date_format("fx_date", "EEE").alias("weekday"),
+        "pairs_missing",
+        "pairs_spanning",
+        F.when(F.col("pairs_missing") == F.col("pairs_spanning"), "holiday")
+        .otherwise("lost")
+        .alias("gap_kind"),
+    )

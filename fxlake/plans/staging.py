@@ -48,6 +48,11 @@ def series_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return series.series_coverage(dedupe_staging(spark, folder))
 
 
+def series_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays missing inside each pair's keyed series, each told holiday or lost."""
+    return series.series_gaps(dedupe_staging(spark, folder))
+
+
 def latest_rate_per_pair(spark: SparkSession, folder: str) -> DataFrame:
     """The current rates board: each pair's last observation with its changes."""
     return series.latest_per_pair(rate_changes(spark, folder))

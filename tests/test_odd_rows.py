@@ -103,3 +103,29 @@ def test_symbol_rule_rejects_trailing_newline_and_non_ascii(spark):
     symbols = [("USD",), ("USD\n",), ("usd",), ("US",), ("ÄBC",), (None,)]
     df = spark.createDataFrame(symbols, "symbol string").withColumn("rate", F.lit(1))
     assert quality.check_symbol_format(df.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAGING.fields if f.name != "symbol"], "symbol")).first().observed == 4
+
+
+def test_series_gaps_tell_holidays_from_lost_rows(spark):
+    # Two made-up pairs: Wed 2025-01-01 is absent from both (holiday), Fri 2025-01-03
+    # is absent from USD only (lost); the weekend between is never a gap.  JPY ends
+    # early, so later USD gaps are tallied over the pairs whose span covers them.
+    d = dt.date
+    rows = [
+        (d(2024, 12, 31), "EUR", "USD", Decimal("1.1")),
+        (d(2025, 1, 2), "EUR", "USD", None),
+        (d(2025, 1, 7), "EUR", "USD", Decimal("1.2")),
+        (d(2024, 12, 31), "EUR", "JPY", Decimal("160")),
+        (d(2025, 1, 2), "EUR", "JPY", Decimal("161")),
+        (d(2025, 1, 3), "EUR", "JPY", Decimal("162")),
+        (None, "EUR", "JPY", Decimal("1")),
+        (d(2025, 1, 6), None, "JPY", Decimal("1")),
+    ]
+    df = spark.createDataFrame(rows, "fx_date date, base string, symbol string, rate decimal(37,18)")
+    got = {(r.symbol, r.fx_date): (r.weekday, r.pairs_missing, r.pairs_spanning, r.gap_kind)
+           for r in series.series_gaps(df).collect()}
+    assert got == {
+        ("USD", d(2025, 1, 1)): ("Wed", 2, 2, "holiday"),
+        ("JPY", d(2025, 1, 1)): ("Wed", 2, 2, "holiday"),
+        ("USD", d(2025, 1, 3)): ("Fri", 1, 2, "lost"),
+        ("USD", d(2025, 1, 6)): ("Mon", 1, 1, "holiday"),
+    }

@@ -37,3 +37,11 @@ def test_document_queries_parse_once_and_run_no_python(spark, folders):
 def test_last_writer_aggregates_partially_before_shuffle(spark, folders):
     plan = plan_text(documents.latest_per_key(spark, folders["sf0.001"]))
     assert "partial_max_by" in plan
+
+
+def test_series_gaps_split_long_series_over_the_full_key(spark, folders):
+    plan = plan_text(staging.series_gaps(spark, folders["sf0.001"]))
+    # no per-pair window: the calendar meets the rows on (fx_date, base, symbol)
+    assert "Window [" not in plan
+    assert "Generate explode(sequence(" in plan
+    assert "PythonUDF" not in plan

@@ -10,6 +10,7 @@ QUERIES = {
     "dedupe_staging": staging.dedupe_staging,
     "rate_changes": staging.rate_changes,
     "series_coverage": staging.series_coverage,
+    "series_gaps": staging.series_gaps,
     "latest_rate_per_pair": staging.latest_rate_per_pair,
     "window_snapshot_changes": staging.window_snapshot_changes,
     "trailing_window": staging.trailing_window,
