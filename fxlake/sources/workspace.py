@@ -1,8 +1,8 @@
 """Shared folder for tables that jobs write and read back.
 
 On a cluster this is the folder named by ``spark.checkpoint.dir``, which every
-executor can reach.  Only when the session names none (a local test session)
-is a temporary folder created and registered as the checkpoint folder.
+executor can reach.  A local session that names none gets a temporary folder; on a
+cluster such a folder would lie on one machine only, so a missing setting is an error.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -19,6 +19,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="fxlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
@@ -27,3 +29,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder under the shared root for one job run."""
     return f"{checkpoint_root(spark)}/fxlake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` under the shared root and read it back, which cuts its lineage."""
+    path = f"{new_run_dir(df.sparkSession, label)}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
