@@ -203,6 +203,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 
 
+def keep_first_copies(docs: DataFrame) -> DataFrame:
+    """`docs` without the documents that resemble an earlier one of their group."""
+    later = similar_documents(docs).where("component_id < doc_id").select("doc_id").distinct()
+    return docs.join(later, "doc_id", "left_anti").select(*docs.columns)
+
+
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return similar_documents(read_table(spark, folder, "documents", "doc_id", "text"))

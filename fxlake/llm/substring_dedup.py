@@ -29,6 +29,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fxlake.llm.words import Words, mix, run_hashes, words_of
 from fxlake.sources.tables import read_table
@@ -135,41 +136,41 @@ def _kept(words: Words, row: int, spans: list[dict]) -> np.ndarray:
 
 
 def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """doc_id, n_words, n_removed and what is left of the text of every document.
+    """`docs` without the repeated words, and a column `repeats` (n_words, n_removed, kept_sha256).
 
-    A text that loses words comes back as its other words, with the white space that stood before each.
+    A text that loses words comes back as its other words, with the white space that stood before
+    each.  The digest is of the kept words joined by single spaces.
     """
-    kind = dict(docs.dtypes)["doc_id"]
+    counts = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            spans, n_words, n_removed, texts, digests = batch["spans"], [], [], [], []
-            for words in words_of(batch["text"]):
+            given, spans, texts, repeats = batch["text"], batch["repeats"], [], []
+            for words in words_of(given):
                 data = words.data.tobytes()
                 for row in range(words.rows):
                     a, b = words.offsets[row], words.offsets[row + 1]
                     starts, ends = words.starts[a:b], words.ends[a:b]
-                    found = spans[words.first + row].as_py()
-                    text = batch["text"][words.first + row].as_py()
+                    text, found = given[words.first + row].as_py(), spans[words.first + row].as_py()
                     if found:
                         keep = _kept(words, row, found)
                         before = np.r_[starts[:1], ends[:-1]][keep].tolist()
                         text = b"".join(data[i:j] for i, j in zip(before, ends[keep].tolist(), strict=True)).decode()
                         starts, ends = starts[keep], ends[keep]
-                    n_words.append(int(b - a))
-                    n_removed.append(int(b - a) - len(starts))
                     texts.append(text)
                     joined = b" ".join([data[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)])
-                    digests.append(hashlib.sha256(joined).hexdigest())
-            yield pa.record_batch(
-                [batch["doc_id"], pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(texts, pa.string()),
-                 pa.array(digests, pa.string())], ["doc_id", "n_words", "n_removed", "text", "kept_sha256"])
+                    repeats.append((int(b - a), int(b - a) - len(starts), hashlib.sha256(joined).hexdigest()))
+            columns = dict(zip(batch.schema.names, batch.columns, strict=True))
+            columns |= {"text": pa.array(texts, pa.string()), "repeats": pa.array(repeats, counts)}
+            yield pa.record_batch(list(columns.values()), list(columns))
 
-    return docs.select("doc_id", "text").join(repeated_spans(docs, size), "doc_id", "left").select(
-        "doc_id", "text", "spans").mapInArrow(
-        run, f"doc_id {kind}, n_words long, n_removed long, text string, kept_sha256 string")
+    docs = docs.drop("repeats")
+    spans = repeated_spans(docs, size).withColumnRenamed("spans", "repeats")
+    kind = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
+    return docs.join(spans, "doc_id", "left").select(*docs.columns, "repeats").mapInArrow(
+        run, T.StructType([*docs.schema, T.StructField("repeats", kind)]))
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of the words left."""
-    return remove_repeats(read_table(spark, folder, "documents")).select("doc_id", "n_words", "n_removed", "kept_sha256")
+    return remove_repeats(read_table(spark, folder, "documents", "doc_id", "text")).select("doc_id", "repeats.*")

@@ -50,6 +50,16 @@ def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return mix(runs + (ends - starts).astype(np.uint64))
 
 
+def run_variants(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """For each position i, the hash of the run values[starts[i]:ends[i]] without values[i]."""
+    total = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * _power(_BASE, len(values))[: len(values)], out=total[1:])
+    back, at = _power(_INVERSE, len(values) + 2), np.arange(len(values))
+    left = (total[at] - total[starts]) * back[starts]
+    right = (total[ends] - total[at + 1]) * back[starts + 1]
+    return mix(left + right + (ends - starts - 1).astype(np.uint64))
+
+
 @dataclass
 class Words:
     """The words of some consecutive rows: byte ranges in data, hash, and words per row."""
