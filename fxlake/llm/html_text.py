@@ -101,22 +101,23 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
 
 def repeated_runs(parsed: DataFrame, size: int = RUN_WORDS) -> DataFrame:
-    """(page_id, place) of each word outside articles that a run repeated on another page begins with.
+    """(page_id, version, place) of each word outside articles that a run repeated on another page begins with.
 
-    Places count the words of the page's stream from 0.
+    Places count the words of the page's stream from 0; `version` tells apart different pages with
+    the same page_id.
     """
     outside = F.filter("blocks", lambda b: b["kind"] != "article")
     stream = F.split(F.array_join(F.transform(outside, lambda b: b["text"]), " "), " ")
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))
     suffixes = (
         parsed.where(F.size(outside) > 0).select(
-            "page_id", host.alias("host"), F.exists("blocks", lambda b: b["kind"] == "loose").alias("loose"), stream.alias("words"))
-        .select("page_id", "host", "loose", F.posexplode(F.transform("words", lambda w, i: F.struct(
+            "page_id", F.xxhash64("blocks").alias("version"), host.alias("host"), F.exists("blocks", lambda b: b["kind"] == "loose").alias("loose"), stream.alias("words"))
+        .select("page_id", "version", "host", "loose", F.posexplode(F.transform("words", lambda w, i: F.struct(
             *(F.get("words", i + k).alias(f"w{k}") for k in range(size))))).alias("place", "start"))
-        .select("page_id", "loose", "place", F.xxhash64("host", "start").alias("prefix"))
+        .select("page_id", "version", "loose", "place", F.xxhash64("host", "start").alias("prefix"))
     )
     shared = suffixes.groupBy("prefix").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b")
-    return suffixes.where("loose").join(shared, "prefix", "left_semi").select("page_id", "place")
+    return suffixes.where("loose").join(shared, "prefix", "left_semi").select("page_id", "version", "place")
 
 
 def extract_text(pages: DataFrame, size: int = RUN_WORDS) -> DataFrame:
@@ -126,7 +127,7 @@ def extract_text(pages: DataFrame, size: int = RUN_WORDS) -> DataFrame:
     loose = F.exists("blocks", lambda b: b["kind"] == "loose")
     settled = parsed.where(~loose).select(
         "page_id", "url", joined(F.filter("blocks", lambda b: b["kind"] == "article")).alias("text"))
-    starts = repeated_runs(parsed, size).groupBy("page_id").agg(F.sort_array(F.collect_set("place")).alias("starts"))
+    starts = repeated_runs(parsed, size).groupBy("page_id", "version").agg(F.sort_array(F.collect_set("place")).alias("starts"))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,7 +147,7 @@ def extract_text(pages: DataFrame, size: int = RUN_WORDS) -> DataFrame:
                 texts.append("\n\n".join(kept))
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    judged = parsed.where(loose).join(starts, "page_id", "left").mapInArrow(judge, settled.schema)
+    judged = parsed.where(loose).withColumn("version", F.xxhash64("blocks")).join(starts, ["page_id", "version"], "left").mapInArrow(judge, settled.schema)
     return settled.unionByName(judged)
 
 

@@ -11,7 +11,7 @@ half, so only lines that share a half with a different line take part, and equal
 The earliest line, by doc_id and then by place in the text, stays.  Every line with an earlier one
 within the bound goes, whether that one goes itself or not.  Lines of fewer than `least` words stay.
 
-Defined results: a null text has no lines; rows with the same doc_id lose the same lines; a row
+Defined results: a null text has no lines; different texts with the same doc_id are judged one by one; a row
 without a doc_id stays whole; an empty table gives an empty result.
 """
 
@@ -32,9 +32,9 @@ LEAST_WORDS = 8
 
 
 def line_table(docs: DataFrame, least: int) -> DataFrame:
-    """(doc_id, line, wording, halves) of the lines that can go.
+    """(doc_id, line, version, wording, halves) of the lines that can go.
 
-    `wording` is the hash of the words, `halves` the hashes of the first and last halves.
+    `version` tells apart different texts with the same doc_id, `wording` is the hash of the words, `halves` the hashes of the first and last halves.
     """
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -50,13 +50,13 @@ def line_table(docs: DataFrame, least: int) -> DataFrame:
                     halves += [run_hashes(words.hashes, a, a + half), mix(run_hashes(words.hashes, b - half, b))]
                 take = pa.array(rows + words.first)
                 yield pa.record_batch(
-                    [batch["doc_id"].take(take), batch["line"].take(take), run_hashes(words.hashes, a, b).view(np.int64),
+                    [*(batch[c].take(take) for c in ("doc_id", "line", "version")), run_hashes(words.hashes, a, b).view(np.int64),
                      pa.FixedSizeListArray.from_arrays(np.stack(halves, 1).view(np.int64).ravel(), 4).cast(pa.list_(pa.int64()))],
-                    ["doc_id", "line", "wording", "halves"])
+                    ["doc_id", "line", "version", "wording", "halves"])
 
     return docs.where("doc_id is not null and text is not null").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text")).mapInArrow(
-        run, f"doc_id {kind}, line int, wording long, halves array<long>")
+        "doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("line", "text")).mapInArrow(
+        run, f"doc_id {kind}, line int, version long, wording long, halves array<long>")
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,21 +93,22 @@ def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
-    """(doc_id, lines): the places, from 0, of the lines that go from each document."""
+    """(doc_id, version, lines): the places, from 0, of the lines that go from each document."""
     kind = dict(docs.dtypes)["doc_id"]
     lines = materialise(line_table(docs, least), "lines")
-    place = F.struct("doc_id", "line")
+    place = F.struct("doc_id", "line", "version")
     wordings = lines.groupBy("wording").agg(F.min(place).alias("first"))
     halves = lines.select(F.explode(F.array_distinct("halves")).alias("half"), "wording")
     shared = halves.groupBy("half").agg(F.min("wording").alias("a"), F.max("wording").alias("b")).where("a <> b").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("wording").distinct().join(wordings, "wording")
-    wanted = candidates.groupBy("first.doc_id").agg(F.collect_set("first.line").alias("lines"))
-    texts = docs.select("doc_id", "text").where("text is not null").join(wanted, "doc_id").select(
-        "doc_id", F.split("text", "\n").alias("all"), F.explode("lines").alias("line")).select(
-        "doc_id", "line", F.get("all", F.col("line")).alias("text")).where("text is not null")
+    wanted = candidates.groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line").alias("lines"))
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("text is not null").join(
+        wanted, ["doc_id", "version"]).select(
+        "doc_id", "version", F.split("text", "\n").alias("all"), F.explode("lines").alias("line")).select(
+        "doc_id", "version", "line", F.get("all", F.col("line")).alias("text"))
     texts = materialise(
-        candidates.select("wording", "first", "first.doc_id", "first.line").join(
-            texts.dropDuplicates(["doc_id", "line"]), ["doc_id", "line"]).select("wording", "first", "text"), "line-texts")
+        candidates.select("wording", "first", "first.*").join(
+            texts.dropDuplicates(["doc_id", "line", "version"]), ["doc_id", "line", "version"]).select("wording", "first", "text"), "line-texts")
 
     variants = texts.select("text").mapInArrow(_variants, "key long, side int, wording long").join(
         texts.select("wording", "first"), "wording")
@@ -120,17 +121,19 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         texts.select("wording", "text"), "wording").join(
         texts.select(F.col("wording").alias("other_wording"), F.col("text").alias("other")), "other_wording").select(
         "wording", F.col("first").alias("earlier"), "text", "other").mapInArrow(
-        _close, f"wording long, earlier struct<doc_id: {kind}, line: int>")
+        _close, f"wording long, earlier struct<doc_id: {kind}, line: int, version: bigint>")
     earliest = wordings.join(near, "wording", "left").select("wording", F.least("first", "earlier").alias("earliest"))
-    return lines.select("doc_id", "line", "wording").join(earliest, "wording").where(F.col("earliest") < place).groupBy(
-        "doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    return lines.select("doc_id", "line", "version", "wording").join(earliest, "wording").where(F.col("earliest") < place).groupBy(
+        "doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """`docs` without the repeated lines; a document that loses every line with a word goes too."""
-    found = repeated_lines(docs, least).select(F.col("doc_id").alias("_found_in"), F.col("lines").alias("_lines"))
+    found = repeated_lines(docs, least).select(
+        F.col("doc_id").alias("_found_in"), F.col("version").alias("_version"), F.col("lines").alias("_lines"))
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i)), "\n")
-    joined = docs.join(found, docs["doc_id"] == found["_found_in"], "left")
+    same = (docs["doc_id"] == found["_found_in"]) & (F.xxhash64(docs["text"]) == found["_version"])
+    joined = docs.join(found, same, "left")
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)
     return joined.withColumn("text", text).where(
         F.col("_lines").isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]")).select(*docs.columns)
@@ -141,5 +144,6 @@ def line_repeats(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", "doc_id", "text")
     n = F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n"))).cast("long")
     lines = F.coalesce("lines", F.array().cast("array<int>"))
-    return docs.select("doc_id", n.alias("n_lines")).join(repeated_lines(docs), "doc_id", "left").select(
+    return docs.select("doc_id", F.xxhash64("text").alias("version"), n.alias("n_lines")).join(
+        repeated_lines(docs), ["doc_id", "version"], "left").select(
         "doc_id", "n_lines", F.size(lines).cast("long").alias("n_removed"), lines.alias("removed_lines"))

@@ -6,8 +6,9 @@ ranges with the same number of rows; a query is compared with the rows of its ow
 the two beside it, and the best of all curves are merged.  Scores are exact cosines of the original
 vectors.
 
-The ranges are a fixed share of the table, so recall doesn't fall as the table grows.  A range with
-many rows is searched in slices, each a task of its own.
+The ranges are a fixed share of the table, so recall doesn't fall as the table grows; a small table has
+fewer of them, and one range if it has few rows.  A range with many rows is searched in slices, each a
+task of its own.
 
 Defined results: vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part; equal scores go to the smaller vec_id; rows with the same
@@ -32,6 +33,8 @@ CURVES = 20
 RANGES = 40
 DIMENSIONS, BITS = 8, 6
 SLICE_ROWS = 20_000
+LEAST_ROWS = 200
+"""Rows that a range holds at least."""
 
 
 def usable_vectors(rows: DataFrame) -> DataFrame:
@@ -94,9 +97,10 @@ def _best(k: int):
 def nearest_vectors(rows: DataFrame, queries, k: int = 5, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
     """The k nearest vectors found for each row where the condition `queries` on vec_id holds."""
     placed = materialise(curve_places(usable_vectors(rows), curves), "curve-places")
-    inner = [i / ranges for i in range(1, ranges)]
-    cuts = placed.groupBy("curve").agg(F.percentile_approx("place", inner, 10_000).alias("cuts"))
-    # rows with equal places share a range, whatever their number
+    ranges = max(1, min(ranges, placed.where("curve = 0").count() // LEAST_ROWS))
+    inner = [i / ranges for i in range(1, ranges)] or [1.0]
+    # rows with equal places share a range, whatever their number, and count as one cut
+    cuts = placed.groupBy("curve").agg(F.array_distinct(F.percentile_approx("place", inner, 10_000)).alias("cuts"))
     ranged = placed.join(F.broadcast(cuts), "curve").withColumn(
         "range", F.size(F.filter("cuts", lambda cut: cut < F.col("place")))).drop("cuts", "place")
     slices = ranged.groupBy("curve", "range").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices"))

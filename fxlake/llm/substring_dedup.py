@@ -17,7 +17,7 @@ Both steps aggregate before they shuffle, so a passage that a third of all docum
 one row from each task.
 
 Defined results: a null text has no words; windows are judged on the input, not on what is left;
-rows with the same doc_id don't remove each other's words; a row without a doc_id stays whole.
+rows with the same doc_id don't remove each other's words, and each text of them is judged by itself; a row without a doc_id stays whole.
 """
 
 from __future__ import annotations
@@ -65,22 +65,27 @@ def _stretches(words: Words, size: int) -> tuple[np.ndarray, ...]:
     return row[new], least[new].view(np.int64), first - words.offsets[row[new]], count, hashes.view(np.int64)
 
 
+def _with_version(docs: DataFrame) -> DataFrame:
+    """doc_id, text and `version`, which tells apart different texts with the same doc_id."""
+    return docs.select("doc_id", "text", F.xxhash64("text").alias("version"))
+
+
 def _stretch_table(docs: DataFrame, size: int) -> DataFrame:
-    names = ["doc_id", "key", "first", "windows", "wording"]
+    names = ["doc_id", "version", "key", "first", "windows", "wording"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in words_of(batch["text"]):
                 row, key, first, count, hashes = _stretches(words, size)
-                doc_id = batch["doc_id"].take(pa.array(row + words.first))
-                yield pa.record_batch([doc_id, key, first.astype(np.int32), count.astype(np.int32), hashes], names)
+                owner = [batch[c].take(pa.array(row + words.first)) for c in names[:2]]
+                yield pa.record_batch([*owner, key, first.astype(np.int32), count.astype(np.int32), hashes], names)
 
-    return docs.select("doc_id", "text").where("doc_id is not null and text is not null").mapInArrow(
-        run, f"doc_id {dict(docs.dtypes)['doc_id']}, key long, first int, windows int, wording long")
+    return _with_version(docs).where("doc_id is not null and text is not null").mapInArrow(
+        run, f"doc_id {dict(docs.dtypes)['doc_id']}, version long, key long, first int, windows int, wording long")
 
 
 def repeated_spans(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """(doc_id, spans) of the documents that repeat a passage of an earlier one.
+    """(doc_id, version, spans) of the documents that repeat a passage of an earlier one.
 
     A span is (first, n): n words from word `first` on, counted from 0.  Spans may overlap.
     """
@@ -92,8 +97,8 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
         "key", F.lit(True).alias("several"))
     judged = stretches.join(holders.join(several, "key", "left"), ["key", "wording"])
     whole = judged.where("doc_id > holder").select(
-        "doc_id", "first", (F.col("windows") + size - 1).alias("n"))
-    open_ends = judged.where("doc_id = holder and several").groupBy("doc_id").agg(
+        "doc_id", "version", "first", (F.col("windows") + size - 1).alias("n"))
+    open_ends = judged.where("doc_id = holder and several").groupBy("doc_id", "version").agg(
         F.collect_set(F.struct("first", "windows")).alias("stretches"))
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -103,25 +108,23 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
             for words in words_of(batch["text"]):
                 rows, starts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 for row in range(words.rows):
-                    have = words.offsets[row + 1] - words.offsets[row]
                     for s in wanted[words.first + row]:
-                        # rows that share a doc_id may differ in length
-                        at = np.arange(s["first"], min(s["first"] + s["windows"], have - size + 1))
+                        at = np.arange(s["first"], s["first"] + s["windows"])
                         rows.append(np.full(len(at), row))
                         starts.append(at)
                 row, start = np.concatenate(rows), np.concatenate(starts)
                 begin = start + words.offsets[row]
                 yield pa.record_batch(
-                    [batch["doc_id"].take(pa.array(row + words.first)), start.astype(np.int32),
-                     run_hashes(words.hashes, begin, begin + size).view(np.int64)], ["doc_id", "first", "window"])
+                    [*(batch[c].take(pa.array(row + words.first)) for c in ("doc_id", "version")), start.astype(np.int32),
+                     run_hashes(words.hashes, begin, begin + size).view(np.int64)], ["doc_id", "version", "first", "window"])
 
     windows = materialise(
-        docs.select("doc_id", "text").where("text is not null").join(open_ends, "doc_id")
-        .mapInArrow(windows_of, f"doc_id {kind}, first int, window long"), "open-windows")
+        _with_version(docs).where("text is not null").join(open_ends, ["doc_id", "version"])
+        .mapInArrow(windows_of, f"doc_id {kind}, version long, first int, window long"), "open-windows")
     earliest = windows.groupBy("window").agg(F.min("doc_id").alias("holder"), F.max("doc_id").alias("last")).where(
         "holder < last").select("window", "holder")
-    single = windows.join(earliest, "window").where("doc_id > holder").select("doc_id", "first", F.lit(size).alias("n"))
-    return whole.unionByName(single).groupBy("doc_id").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
+    single = windows.join(earliest, "window").where("doc_id > holder").select("doc_id", "version", "first", F.lit(size).alias("n"))
+    return whole.unionByName(single).groupBy("doc_id", "version").agg(F.collect_set(F.struct("first", "n")).alias("spans"))
 
 
 def _kept(words: Words, row: int, spans: list[dict]) -> np.ndarray:
@@ -165,9 +168,10 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
             yield pa.record_batch(list(columns.values()), list(columns))
 
     docs = docs.drop("repeats")
-    spans = repeated_spans(docs, size).withColumnRenamed("spans", "repeats")
+    spans = repeated_spans(docs, size).alias("found")
+    same = (F.col("d.doc_id") == F.col("found.doc_id")) & (F.xxhash64("d.text") == F.col("found.version"))
     kind = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
-    return docs.join(spans, "doc_id", "left").select(*docs.columns, "repeats").mapInArrow(
+    return docs.alias("d").join(spans, same, "left").select("d.*", F.col("found.spans").alias("repeats")).mapInArrow(
         run, T.StructType([*docs.schema, T.StructField("repeats", kind)]))
 
 
