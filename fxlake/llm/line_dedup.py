@@ -60,7 +60,7 @@ def line_table(docs: DataFrame, least: int) -> DataFrame:
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, side, wording) of each line: without word i at gap i, without it anywhere, and whole."""
+    """(key, side, doc_id, line, wording) of each line: without word i at gap i, without it anywhere, and whole."""
     for batch in batches:
         for words in words_of(batch["text"]):
             a, b = words.offsets[:-1], words.offsets[1:]
@@ -69,9 +69,10 @@ def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             short = run_variants(words.hashes, a[row], b[row])
             gap = mix(short ^ mix((np.arange(len(row)) - a[row] + 1).astype(np.uint64)))
             sides = np.repeat(np.array([0, 1, 2], np.int32), [len(row), len(row), len(whole)])
+            owner = pa.array(np.concatenate([row, row, np.arange(len(whole))]) + words.first)
+            names = ["doc_id", "line", "wording"]
             yield pa.record_batch(
-                [np.concatenate([gap, short, whole]).view(np.int64), sides,
-                 np.concatenate([whole[row], whole[row], whole]).view(np.int64)], ["key", "side", "wording"])
+                [np.concatenate([gap, short, whole]).view(np.int64), sides, *(batch[c].take(owner) for c in names)], ["key", "side", *names])
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -96,8 +97,8 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     """(doc_id, version, lines): the places, from 0, of the lines that go from each document."""
     kind = dict(docs.dtypes)["doc_id"]
     lines = materialise(line_table(docs, least), "lines")
-    place = F.struct("doc_id", "line", "version")
-    wordings = lines.groupBy("wording").agg(F.min(place).alias("first"))
+    place = F.struct("doc_id", "line")
+    wordings = lines.groupBy("wording").agg(F.min(F.struct("doc_id", "line", "version")).alias("first"))
     halves = lines.select(F.explode(F.array_distinct("halves")).alias("half"), "wording")
     shared = halves.groupBy("half").agg(F.min("wording").alias("a"), F.max("wording").alias("b")).where("a <> b").select("half")
     candidates = halves.join(shared, "half", "left_semi").select("wording").distinct().join(wordings, "wording")
@@ -108,21 +109,24 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         "doc_id", "version", "line", F.get("all", F.col("line")).alias("text"))
     texts = materialise(
         candidates.select("wording", "first", "first.*").join(
-            texts.dropDuplicates(["doc_id", "line", "version"]), ["doc_id", "line", "version"]).select("wording", "first", "text"), "line-texts")
+            texts.dropDuplicates(["doc_id", "line", "version"]), ["doc_id", "line", "version"]).select("wording", "doc_id", "line", "text"), "line-texts")
 
-    variants = texts.select("text").mapInArrow(_variants, "key long, side int, wording long").join(
-        texts.select("wording", "first"), "wording")
-    met = variants.groupBy("key", "side").agg(F.min(F.struct("first", "wording")).alias("best"), F.count("*").alias("n"))
+    variants = texts.mapInArrow(_variants, f"key long, side int, doc_id {kind}, line int, wording long")
+    line = F.struct("doc_id", "line", "wording")
     # a changed word meets its like; a line with one word more meets the line without it
-    partner = met.select("key", F.element_at(F.array(F.lit(0), F.lit(2), F.lit(1)), F.col("side") + 1).alias("side"), "best").where(
-        "side > 0 or n > 1")
-    pairs = variants.join(partner, ["key", "side"]).where("best.first < first").groupBy("wording").agg(F.min("best").alias("best"))
-    near = pairs.select("wording", "best.first", F.col("best.wording").alias("other_wording")).join(
+    met = variants.groupBy("key").agg(
+        F.count("*").alias("n"), *(F.min(F.when(F.col("side") == side, line)).alias(f"best{side}") for side in (0, 1, 2))).where(
+        "n > 1 and (best0 is not null or best1 is not null and best2 is not null)").drop("n")
+    best = F.when(F.col("side") == 0, F.col("best0")).when(F.col("side") == 1, F.col("best2")).otherwise(F.col("best1"))
+    pairs = variants.join(met, "key").select("wording", place.alias("place"), best.alias("best")).where(
+        F.struct("best.doc_id", "best.line") < F.col("place")).groupBy("wording").agg(F.min("best").alias("best"))
+    near = pairs.select("wording", F.struct("best.doc_id", "best.line").alias("first"), F.col("best.wording").alias("other_wording")).join(
         texts.select("wording", "text"), "wording").join(
         texts.select(F.col("wording").alias("other_wording"), F.col("text").alias("other")), "other_wording").select(
         "wording", F.col("first").alias("earlier"), "text", "other").mapInArrow(
-        _close, f"wording long, earlier struct<doc_id: {kind}, line: int, version: bigint>")
-    earliest = wordings.join(near, "wording", "left").select("wording", F.least("first", "earlier").alias("earliest"))
+        _close, f"wording long, earlier struct<doc_id: {kind}, line: int>")
+    earliest = wordings.join(near, "wording", "left").select(
+        "wording", F.least(F.struct("first.doc_id", "first.line"), "earlier").alias("earliest"))
     return lines.select("doc_id", "line", "version", "wording").join(earliest, "wording").where(F.col("earliest") < place).groupBy(
         "doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
