@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.clock import load_time
 from fxlake.lake import Lake
 from fxlake.operators import documents as O
 from fxlake.operators import quality
@@ -26,10 +27,6 @@ from fxlake.plans import staging as staging_plan
 from fxlake.plans.incremental import IncrementalLoader
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fxlake")
     parser.add_argument("job", choices=["replay", "daily", "snapshot", "gate"])
@@ -58,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
     rates = O.latest_landings(O.rates_files(landings))
     if args.job == "daily":
         rates = rates.where(F.col("run_date") == F.lit(run_date))
-    report = IncrementalLoader(spark, lake).load(rates, _now())
+    report = IncrementalLoader(spark, lake).load(rates, load_time())
     print(f"accepted documents: {report.accepted}, rejected: {report.rejected}")
     report.gate.show()
     return 0

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+_END = "end of document"
+
 
 def enable_duplicate_keys(spark: SparkSession) -> None:
     """Let a repeated JSON key keep its last value, as JSON readers usually do."""
@@ -22,8 +24,15 @@ def enable_duplicate_keys(spark: SparkSession) -> None:
 
 
 def parse(payload: Column) -> Column:
-    """Variant of the document text, NULL when it is not valid JSON."""
-    return F.try_parse_json(payload)
+    """Variant of the document text, NULL when it is not one complete JSON value.
+
+    The parser ignores what follows a complete value.  The text is therefore read as the first of
+    two array elements, and the second one must still be in its place.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(f',"{_END}"]')))
+    whole = lambda v: (F.try_variant_get(v, "$[1]", "string") == _END) & F.try_variant_get(v, "$[2]", "variant").isNull()
+    # the function's argument holds the parsed value, so the text is parsed once
+    return F.get(F.transform(F.array(pair), lambda v: F.when(whole(v), F.try_variant_get(v, "$[0]", "variant"))), 0)
 
 
 def base_type(doc: Column) -> Column:
@@ -72,7 +81,7 @@ def strict_date(text: Column) -> Column:
 
 def exact_decimal(text: Column, scale: int = 18) -> Column:
     """Exact decimal of a number written as text; NULL when it is none."""
-    return text.try_cast(f"decimal({19 + scale},{scale})")
+    return text.try_cast(f"decimal(37,{scale})")
 
 
 def _non_empty_days(days: Column) -> Column:

@@ -36,12 +36,12 @@ def instant(text: Column) -> Column:
 
 
 def parse_line(line: Column) -> Column:
-    """Variant of a line, NULL when it is not valid JSON.
+    """Variant of a line, NULL when it is not one complete JSON value.
 
     Add it as a column of its own before :func:`typed_fields`, so the line
     is parsed once and every field reads the parsed value.
     """
-    return F.try_parse_json(line)
+    return D.parse(line)
 
 
 def typed_fields(doc: Column, scale: int = 18) -> dict[str, Column]:

@@ -29,10 +29,12 @@ def dedupe_staging(staging: DataFrame) -> DataFrame:
     """Staging as a keyed table holds it: per key the most recently loaded row.
 
     Rows with a NULL key part are dropped; ties on ``load_ts`` go to the
-    greater rate, a NULL rate counting lowest.
+    greater rate, a NULL rate counting lowest.  Rows are shuffled by pair, so
+    that the pair's series can be computed on the result without another shuffle.
     """
     keyed = staging.where(" and ".join(f"{k} is not null" for k in schemas.KEY))
-    return latest_by(keyed, schemas.KEY, ["load_ts", "rate"], ["rate", "load_ts"])
+    latest = latest_by(keyed.repartition(*schemas.PAIR), [*schemas.PAIR, "fx_date"], ["load_ts", "rate"], ["rate", "load_ts"])
+    return latest.select(*schemas.KEY, "rate", "load_ts")
 
 
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str] = schemas.KEY) -> DataFrame:

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.clock import load_time
 from fxlake import schemas
 from fxlake.functions import documents as D
 from fxlake.lake import Lake
@@ -30,17 +31,13 @@ from fxlake.sources.raw_zone import scan_raw as scan_zone
 from fxlake.sources.tables import read_table
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def _rates_landings(spark: SparkSession, folder: str) -> DataFrame:
     return O.latest_landings(O.rates_files(docs_plan.landings(spark, folder)))
 
 
 def _replay(spark: SparkSession, folder: str, lake: Lake) -> IncrementalLoader:
     loader = IncrementalLoader(spark, lake)
-    loader.load(_rates_landings(spark, folder), _now())
+    loader.load(_rates_landings(spark, folder), load_time())
     return loader
 
 
@@ -67,8 +64,8 @@ def incremental_daily_run(spark: SparkSession, folder: str, run_date: dt.date |
     run_date = run_date or docs_plan.default_run_date(spark, folder)
     loader = IncrementalLoader(spark, Lake.fresh(spark, "daily-run"))
     rates = _rates_landings(spark, folder)
-    loader.load(rates.where(F.col("run_date") < F.lit(run_date)), _now())
-    report = loader.load(rates.where(F.col("run_date") == F.lit(run_date)), _now())
+    loader.load(rates.where(F.col("run_date") < F.lit(run_date)), load_time())
+    report = loader.load(rates.where(F.col("run_date") == F.lit(run_date)), load_time())
     return report.written
 
 
@@ -85,7 +82,7 @@ def rerun_idempotence(spark: SparkSession, folder: str, run_date: dt.date | None
         }
 
     before = counts()
-    loader.load(_rates_landings(spark, folder).where(F.col("run_date") == F.lit(run_date)), _now())
+    loader.load(_rates_landings(spark, folder).where(F.col("run_date") == F.lit(run_date)), load_time())
     after = counts()
     rows = [(layer, before[layer], after[layer]) for layer in ("raw_log", "staging", "mart")]
     return spark.createDataFrame(rows, "layer string, rows_before bigint, rows_after bigint")
@@ -98,7 +95,7 @@ def upsert_staging(spark: SparkSession, folder: str, run_date: dt.date | None =
     target = staging_plan.dedupe_staging(spark, folder).withColumn("payload_id", F.lit(None).cast("bigint"))
     layers.replace(target, lake.staging, partition_by=["fx_date"], sort_by=["base", "symbol"])
     loader = IncrementalLoader(spark, lake, enforce_gate=False, refresh_mart=False)
-    report = loader.load(_rates_landings(spark, folder).where(F.col("run_date") == F.lit(run_date)), _now())
+    report = loader.load(_rates_landings(spark, folder).where(F.col("run_date") == F.lit(run_date)), load_time())
     touched = report.written.select(*schemas.KEY, F.lit(True).alias("touched"))
     return (
         loader.staging()
@@ -184,7 +181,7 @@ def load_processed_zone(spark: SparkSession, folder: str, run_date: dt.date | No
 def _export(spark: SparkSession, folder: str) -> DataFrame:
     docs = O.parse_documents(_rates_landings(spark, folder))
     lake = Lake.fresh(spark, "export")
-    return snap.export_flat(spark, docs, lake.processed_zone, _now())
+    return snap.export_flat(spark, docs, lake.processed_zone, load_time())
 
 
 def export_flat_ndjson(spark: SparkSession, folder: str) -> DataFrame:
@@ -252,7 +249,7 @@ def sql_transform_run(spark: SparkSession, folder: str, sql_text: str | None = N
     merged = transform.apply_sql(
         spark, sql_text or transform.builtin_mart_sql(), staging_plan.staging(spark, folder), staging_plan.mart(spark, folder)
     )
-    out = merged.withColumn("load_ts", F.lit(_now()))
+    out = merged.withColumn("load_ts", F.lit(load_time()))
     layers.replace(out, lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
     return spark.read.parquet(lake.mart).select(*schemas.KEY, "rate", "change_1d", "change_7d", "refreshed")
 

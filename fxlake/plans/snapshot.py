@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fxlake.clock import load_time
 from fxlake import schemas
 from fxlake.functions import documents as D
 from fxlake.lake import Lake
@@ -30,10 +31,6 @@ FOLDERS = ("run_date", "base", "chunk")
 PATH_PREFIX = "raw/fx"
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def flat_lines(docs: DataFrame, load_ts: dt.datetime, scale: int = 18, strict: bool = False) -> DataFrame:
     """NDJSON lines of parsed documents, one folder per source document.
 
@@ -114,7 +111,7 @@ def snapshot_staging(docs: DataFrame) -> DataFrame:
 def snapshot_run(spark: SparkSession, landings: DataFrame, run_date: dt.date, lake: Lake, load_ts: dt.datetime | None = None) -> SnapshotResult:
     """Land, flatten, load and publish one run date; returns the mart as written."""
     D.enable_duplicate_keys(spark)
-    load_ts = load_ts or _now()
+    load_ts = load_ts or load_time()
     files = O.rates_files(landings.where(F.col("run_date") == F.lit(run_date)))
     latest = O.latest_landings(files)
     land_raw(latest, lake.raw_zone)
@@ -147,7 +144,7 @@ def processed_lines(ndjson: DataFrame, run_date: dt.date | None = None) -> DataF
 
 def load_processed(spark: SparkSession, lines: DataFrame, lake: Lake, scale: int = SNAP_SCALE, load_ts: dt.datetime | None = None) -> ProcessedLoad:
     """Replace staging with the readable files of ``lines`` and rebuild the mart."""
-    load_ts = load_ts or _now()
+    load_ts = load_ts or load_time()
     loaded = read_lines(lines, scale)
     staging = loaded.rows.select(F.col("file_path").alias("source_path"), *schemas.KEY, "rate", "load_ts")
     layers.replace(staging, lake.staging)

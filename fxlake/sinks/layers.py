@@ -5,9 +5,9 @@ materializes the new partitions under a scratch folder and only then
 overwrites exactly those partitions of the table (dynamic partition
 overwrite).  Reading and overwriting the same files in one plan is never done.
 
-Partitioned writes shuffle by the partition columns into the session's
-shuffle partition count, so each folder is written by one task and the
-write runs on every core; dynamic overwrite, which commits folder by folder,
+Partitioned Parquet writes are rebalanced by the partition columns: small
+folders share a task, and a large one is split over several tasks and files,
+each sorted.  Text files are written one to a folder.  Dynamic overwrite, which commits folder by folder,
 is used only when the table already exists.
 """
 
@@ -37,9 +37,11 @@ def append(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def _by_folder(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str]) -> DataFrame:
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    out = df.repartition(n, *partition_by)
+def _by_folder(df: DataFrame, partition_by: Sequence[str], sort_by: Sequence[str], one_file: bool) -> DataFrame:
+    if one_file:
+        out = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *partition_by)
+    else:
+        out = df.hint("rebalance", *partition_by)
     if sort_by:
         out = out.sortWithinPartitions(*partition_by, *sort_by)
     return out
@@ -58,7 +60,7 @@ def write_partitioned(
     With ``only_present`` and an existing table, only the folders present in
     ``df`` are replaced; otherwise the whole table is.
     """
-    writer = _by_folder(df, partition_by, sort_by).write.mode("overwrite").partitionBy(*partition_by)
+    writer = _by_folder(df, partition_by, sort_by, fmt == "text").write.mode("overwrite").partitionBy(*partition_by)
     if only_present and exists(df.sparkSession, path):
         writer = writer.option("partitionOverwriteMode", "dynamic")
     else:
@@ -74,8 +76,8 @@ def replace(
 ) -> None:
     """Replace the whole table (static overwrite).
 
-    With ``partition_by``, rows are shuffled by the partition columns so that
-    each partition folder gets one file, sorted within by ``sort_by``.
+    With ``partition_by``, the files of each partition folder are sorted by
+    ``sort_by``.
     """
     if partition_by:
         write_partitioned(df, path, partition_by, sort_by)

@@ -13,12 +13,12 @@ the same tables when repeated.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fxlake.clock import load_time
 from fxlake import schemas
 from fxlake.functions import documents as D
 from fxlake.lake import Lake
@@ -45,10 +45,6 @@ NDJSON_LINES = T.StructType([
 ])
 
 
-def _now() -> dt.datetime:
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-
-
 def arriving(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
     """A stream of the Parquet files landing in ``folder``, oldest first."""
     return (
@@ -86,7 +82,7 @@ class LandingStreamLoad:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Load the rates files of one micro-batch; every landing is a document."""
         rates = O.rates_files(batch)
-        self.loader.load(rates, _now(), batch_id=batch_id)
+        self.loader.load(rates, load_time(), batch_id=batch_id)
 
     def run(self, landing_folder: str, files_per_batch: int = 1) -> None:
         """Process every file landed so far, then stop (resumable)."""

@@ -12,8 +12,8 @@ def plan_text(df) -> str:
 def test_rate_changes_shares_one_window(spark, folders):
     plan = plan_text(staging.rate_changes(spark, folders["sf0.001"]))
     assert plan.count("Window [") == 1
-    # one shuffle by key for the dedupe, one by pair for the window
-    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 2
+    # the dedupe and the window share one shuffle by pair
+    assert len(re.findall(r"Exchange hashpartitioning", plan)) == 1
 
 
 def test_trailing_window_filter_reaches_the_scan(spark, folders):
