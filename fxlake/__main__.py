@@ -3,10 +3,12 @@
     spark-submit -m fxlake replay   --tables DIR --lake DIR
     spark-submit -m fxlake daily    --tables DIR --lake DIR [--run-date D]
     spark-submit -m fxlake snapshot --tables DIR --lake DIR [--run-date D]
+    spark-submit -m fxlake transform --tables DIR --lake DIR [--sql FILE]
     spark-submit -m fxlake gate     --tables DIR
 
-``--tables`` holds ``fx_payloads`` (and, for the gate, ``fx_staging`` and
-``fx_mart``); ``--lake`` is the folder the job writes its layer tables to.
+``--tables`` holds ``fx_payloads`` (for the transform and the gate,
+``fx_staging`` and ``fx_mart``); ``--lake`` is the folder the job writes its
+layer tables to; ``--sql`` is the query that the transform applies.
 """
 
 from __future__ import annotations
@@ -22,17 +24,20 @@ from fxlake.lake import Lake
 from fxlake.operators import documents as O
 from fxlake.operators import quality
 from fxlake.plans import documents as docs_plan
+from fxlake.plans import jobs
 from fxlake.plans import snapshot as snap
 from fxlake.plans import staging as staging_plan
 from fxlake.plans.incremental import IncrementalLoader
+from fxlake.plans.transform import read_sql
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="fxlake")
-    parser.add_argument("job", choices=["replay", "daily", "snapshot", "gate"])
+    parser.add_argument("job", choices=["replay", "daily", "snapshot", "transform", "gate"])
     parser.add_argument("--tables", required=True)
     parser.add_argument("--lake")
     parser.add_argument("--run-date", type=dt.date.fromisoformat)
+    parser.add_argument("--sql")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(f"fxlake-{args.job}").getOrCreate()
 
@@ -45,6 +50,11 @@ def main(argv: list[str] | None = None) -> int:
     if not args.lake:
         parser.error("--lake is required for this job")
     lake = Lake(args.lake)
+    if args.job == "transform":
+        sql_text = read_sql(args.sql) if args.sql else None
+        jobs.sql_transform_run(spark, args.tables, sql_text, lake).groupBy("refreshed").count().show()
+        return 0
+
     landings = docs_plan.landings(spark, args.tables)
     run_date = args.run_date or docs_plan.default_run_date(spark, args.tables)
     if args.job == "snapshot":

@@ -10,7 +10,9 @@ touched by a rejected document:
    order (modification time, then landing id) -- the log goes first, so a
    crash after it can be repaired by replaying the log;
 4. reduce the accepted observations to the last loaded value per key and
-   upsert it into staging, rewriting only the dates it touches;
+   upsert it into staging, rewriting only the dates it touches; a document
+   that was loaded before keeps its first place in the load order, so loading
+   an old run date again never undoes a later one;
 5. recompute the 1- and 7-row changes of the pairs whose rates changed,
    from their first changed date on, and upsert them into the mart,
    rewriting only the dates they fall on (``full_refresh`` recomputes all
@@ -144,7 +146,10 @@ class IncrementalLoader:
         self._write_batch(rejected, lake.quarantine, batch_id)
         self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
 
-        batch = last_loaded(rows).withColumn("load_ts", F.lit(load_ts))
+        placed = rows.join(self._places(), "payload_id", "left")
+        batch = merge.latest_by(
+            placed, schemas.KEY, ["place", "file_mtime", "payload_id"], ["rate", "payload_id", "place"]
+        ).withColumn("load_ts", F.lit(load_ts))
         written = self._upsert_staging(batch)
         if self.refresh_mart:
             if self.full_refresh:
@@ -160,6 +165,10 @@ class IncrementalLoader:
         ).first()
         return LoadReport(written, gate, int(counts["a"]), int(counts["r"]))
 
+    def _places(self) -> DataFrame:
+        """Each document's place in the load order: its first id in the raw log."""
+        return self.raw_log().groupBy("payload_id").agg(F.min("id").alias("place"))
+
     def _write_batch(self, df: DataFrame, path: str, batch_id: int | None) -> None:
         """Append rows, into a ``batch_id`` partition that a replay replaces."""
         writer = df.write.partitionBy("batch_id")
@@ -182,13 +191,23 @@ class IncrementalLoader:
         self._write_batch(log, self.lake.raw_log, batch_id)
 
     def _upsert_staging(self, batch: DataFrame) -> DataFrame:
-        """Upsert ``batch`` (one row per key) and return the report of written keys."""
+        """Upsert ``batch`` (one row per key) and return the report of written keys.
+
+        Keys that staging holds from a later document are left as they are.
+        """
         spark, lake = self.spark, self.lake
         batch_path = lake.scratch("batch")
         batch.write.parquet(batch_path)
         batch = spark.read.parquet(batch_path)
         dates = [r["fx_date"] for r in batch.select("fx_date").distinct().collect()]
         before = self.staging().where(F.col("fx_date").isin(dates))
+        later = (
+            before.join(self._places().withColumnRenamed("place", "held"), "payload_id")
+            .join(batch.select(*schemas.KEY, "place"), list(schemas.KEY))
+            .where(F.col("held") > F.col("place"))
+            .select(*schemas.KEY)
+        )
+        batch = batch.join(later, list(schemas.KEY), "left_anti")
         report = (
             batch.alias("b")
             .join(before.alias("t"), list(schemas.KEY), "left")

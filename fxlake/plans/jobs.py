@@ -241,11 +241,13 @@ def replace_mart(spark: SparkSession, folder: str) -> DataFrame:
     return staging_plan.replace_mart(spark, folder).select(*schemas.KEY, "rate", "change_1d", "change_7d")
 
 
-def sql_transform_run(spark: SparkSession, folder: str, sql_text: str | None = None) -> DataFrame:
+def sql_transform_run(
+    spark: SparkSession, folder: str, sql_text: str | None = None, lake: Lake | None = None
+) -> DataFrame:
     """Apply a SQL transform (default: the shipped mart SQL) and publish the merged mart."""
     from fxlake.plans import transform
 
-    lake = Lake.fresh(spark, "sql-transform")
+    lake = lake or Lake.fresh(spark, "sql-transform")
     merged = transform.apply_sql(
         spark, sql_text or transform.builtin_mart_sql(), staging_plan.staging(spark, folder), staging_plan.mart(spark, folder)
     )

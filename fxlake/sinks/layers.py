@@ -104,13 +104,3 @@ def replace_partitions(
         df.write.mode("overwrite").parquet(scratch)
         df = spark.read.parquet(scratch)
     write_partitioned(df, path, partition_by, sort_by, only_present=True)
-
-
-def replace_partitions_whole(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> None:
-    """Replace an unpartitioned table with ``df``, which may read it.
-
-    ``df`` is written to ``scratch`` first, then the table is overwritten
-    from that copy, so the table is never read and overwritten in one plan.
-    """
-    df.write.mode("overwrite").parquet(scratch)
-    spark.read.parquet(scratch).write.mode("overwrite").parquet(path)

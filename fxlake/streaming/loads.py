@@ -23,7 +23,7 @@ from fxlake import schemas
 from fxlake.functions import documents as D
 from fxlake.lake import Lake
 from fxlake.operators import documents as O
-from fxlake.operators import quality
+from fxlake.operators import merge, quality
 from fxlake.plans.incremental import IncrementalLoader
 from fxlake.sinks import layers
 from fxlake.sources.ndjson import read_lines
@@ -153,8 +153,9 @@ def quality_counts(spark: SparkSession, folder: str, lake: Lake, files_per_batch
     """Staging quality counts kept current while staging rows stream in.
 
     The state store keeps one aggregate per exact key (nulls grouping
-    together) across micro-batches; each batch's updated keys replace their
-    rows in a keyed table, from which the four checks are totals.
+    together) across micro-batches.  Each batch writes its updated keys to its
+    own partition, which a replay replaces, so no batch touches what earlier
+    ones wrote.  The four checks are totals over the newest row of each key.
     """
     stream = arriving(spark, folder, schemas.STAGING, files_per_batch)
     per_key = stream.groupBy(*schemas.KEY).agg(
@@ -165,20 +166,15 @@ def quality_counts(spark: SparkSession, folder: str, lake: Lake, files_per_batch
         F.count_if(F.col("rate") <= 0).alias("nonpositive"),
         F.count_if(quality.bad_symbol(F.col("symbol"))).alias("bad_symbols"),
     )
-    key_id = F.to_json(F.struct(*schemas.KEY))
     target = lake.table("key_counts")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("key_id", key_id)
-        if layers.exists(spark, target):
-            current = spark.read.parquet(target)
-            merged = current.join(updates.select("key_id"), "key_id", "left_anti").unionByName(updates)
-        else:
-            merged = updates
-        layers.replace_partitions_whole(spark, merged, target, lake.scratch("key_counts"))
+        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.partitionBy("batch_id").mode(
+            "overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
 
     _run(per_key, sink, lake.table("_checkpoints/quality"), mode="update")
-    keyed = spark.read.parquet(target)
+    counts = ["n_rows", "null_cells", "nonpositive", "bad_symbols"]
+    keyed = merge.latest_by(spark.read.parquet(target), schemas.KEY, ["batch_id"], counts)
     totals = keyed.agg(
         F.sum("null_cells").cast("bigint").alias("not_null"),
         F.coalesce(F.sum("nonpositive"), F.lit(0)).cast("bigint").alias("rate_positive"),

@@ -3,8 +3,14 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from fxlake import schemas
+from fxlake.clock import load_time
+from fxlake.lake import Lake
 from fxlake.plans import jobs, staging
+from fxlake.plans.incremental import IncrementalLoader
+from fxlake.plans.transform import MissingSqlFile, read_sql
 from tests import brute
 from tests.compare import assert_same, norm, spark_rows
 
@@ -139,6 +145,23 @@ def test_rerun_idempotence(spark, folders, payloads, name):
     assert_same(spark_rows(jobs.rerun_idempotence(spark, folders[name])), expected)
 
 
+def test_loading_an_old_run_date_again_keeps_later_rates(spark, folders):
+    rates = jobs._rates_landings(spark, folders["sf0.001"])
+    loader = IncrementalLoader(spark, Lake.fresh(spark, "old-date"))
+    loader.load(rates, load_time())
+    columns = [*schemas.KEY, "rate", "payload_id"]
+    before = spark_rows(loader.staging().select(*columns)), spark_rows(loader.mart().drop("load_ts"))
+    days = sorted(r[0] for r in rates.select("run_date").distinct().collect())
+    loader.load(rates.where(F.col("run_date") == F.lit(days[len(days) // 2])), load_time())
+    assert_same(spark_rows(loader.staging().select(*columns)), before[0])
+    assert_same(spark_rows(loader.mart().drop("load_ts")), before[1])
+
+
+def test_transform_needs_its_sql_file(tmp_path):
+    with pytest.raises(MissingSqlFile):
+        read_sql(tmp_path / "none.sql")
+
+
 @pytest.mark.parametrize("name", FOLDERS)
 def test_compare_incremental_snapshot(spark, folders, payloads, name):
     day = _max_run_date(payloads[name])
