@@ -9,9 +9,11 @@ Few lines need their variants.  With one edit between them, two lines share thei
 half, so only lines that share a half with a different line take part, and equal lines once.
 
 The earliest line, by doc_id and then by place in the text, stays.  Every line with an earlier one
-within the bound goes, whether that one goes itself or not.  Lines of fewer than `least` words stay.
+within the bound goes, whether that one goes itself or not.  Equal lines count at any length.  Lines
+that differ in a word count from `least` words on, which the longer of the two must have: in a short line, one
+word is much of what it says.
 
-Defined results: a null text has no lines; different texts with the same doc_id are judged one by one; a row
+Defined results: a null text has no lines; a line without a word stays; different texts with the same doc_id are judged one by one; a row
 without a doc_id stays whole; an empty table gives an empty result.
 """
 
@@ -32,9 +34,10 @@ LEAST_WORDS = 8
 
 
 def line_table(docs: DataFrame, least: int) -> DataFrame:
-    """(doc_id, line, version, wording, halves) of the lines that can go.
+    """(doc_id, line, version, wording, halves) of the lines that have a word.
 
     `version` tells apart different texts with the same doc_id, `wording` is the hash of the words, `halves` the hashes of the first and last halves.
+    Lines too short to differ in a word have no halves.
     """
     kind = dict(docs.dtypes)["doc_id"]
 
@@ -42,16 +45,20 @@ def line_table(docs: DataFrame, least: int) -> DataFrame:
         for batch in batches:
             for words in words_of(batch["text"]):
                 a, b = words.offsets[:-1], words.offsets[1:]
-                rows = np.flatnonzero(b - a >= least)
+                rows = np.flatnonzero(b > a)
                 a, b = a[rows], b[rows]
+                wording = run_hashes(words.hashes, a, b).view(np.int64)
+                long = b - a >= least - 1
+                ends = pa.array(np.concatenate([[0], 4 * np.cumsum(long)]).astype(np.int32))
+                a, b = a[long], b[long]
                 halves = []
                 # a line one word shorter has its middle elsewhere
                 for half in ((b - a) // 2, (b - a - 1) // 2):
                     halves += [run_hashes(words.hashes, a, a + half), mix(run_hashes(words.hashes, b - half, b))]
                 take = pa.array(rows + words.first)
                 yield pa.record_batch(
-                    [*(batch[c].take(take) for c in ("doc_id", "line", "version")), run_hashes(words.hashes, a, b).view(np.int64),
-                     pa.FixedSizeListArray.from_arrays(np.stack(halves, 1).view(np.int64).ravel(), 4).cast(pa.list_(pa.int64()))],
+                    [*(batch[c].take(take) for c in ("doc_id", "line", "version")), wording,
+                     pa.ListArray.from_arrays(ends, np.stack(halves, 1).view(np.int64).ravel())],
                     ["doc_id", "line", "version", "wording", "halves"])
 
     return docs.where("doc_id is not null and text is not null").select(
@@ -59,20 +66,28 @@ def line_table(docs: DataFrame, least: int) -> DataFrame:
         run, f"doc_id {kind}, line int, version long, wording long, halves array<long>")
 
 
-def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(key, side, doc_id, line, wording) of each line: without word i at gap i, without it anywhere, and whole."""
-    for batch in batches:
-        for words in words_of(batch["text"]):
-            a, b = words.offsets[:-1], words.offsets[1:]
-            whole = run_hashes(words.hashes, a, b)
-            row = words.row
-            short = run_variants(words.hashes, a[row], b[row])
-            gap = mix(short ^ mix((np.arange(len(row)) - a[row] + 1).astype(np.uint64)))
-            sides = np.repeat(np.array([0, 1, 2], np.int32), [len(row), len(row), len(whole)])
-            owner = pa.array(np.concatenate([row, row, np.arange(len(whole))]) + words.first)
-            names = ["doc_id", "line", "wording"]
-            yield pa.record_batch(
-                [np.concatenate([gap, short, whole]).view(np.int64), sides, *(batch[c].take(owner) for c in names)], ["key", "side", *names])
+def _variants(texts: DataFrame, least: int) -> DataFrame:
+    """(key, side, doc_id, line, wording) of each line: without word i at gap i, without it anywhere, and whole.
+
+    Lines of fewer than `least` words only go out whole, to meet a line with one word more.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch["text"]):
+                a, b = words.offsets[:-1], words.offsets[1:]
+                whole = run_hashes(words.hashes, a, b)
+                row = words.row
+                short = run_variants(words.hashes, a[row], b[row])
+                gap = mix(short ^ mix((np.arange(len(row)) - a[row] + 1).astype(np.uint64)))
+                long = (b - a >= least)[row]
+                row, short, gap = row[long], short[long], gap[long]
+                sides = np.repeat(np.array([0, 1, 2], np.int32), [len(row), len(row), len(whole)])
+                owner = pa.array(np.concatenate([row, row, np.arange(len(whole))]) + words.first)
+                names = ["doc_id", "line", "wording"]
+                yield pa.record_batch(
+                    [np.concatenate([gap, short, whole]).view(np.int64), sides, *(batch[c].take(owner) for c in names)], ["key", "side", *names])
+
+    return texts.mapInArrow(run, f"key long, side int, doc_id {dict(texts.dtypes)['doc_id']}, line int, wording long")
 
 
 def within_one_word(a: str, b: str) -> bool:
@@ -111,7 +126,7 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         candidates.select("wording", "first", "first.*").join(
             texts.dropDuplicates(["doc_id", "line", "version"]), ["doc_id", "line", "version"]).select("wording", "doc_id", "line", "text"), "line-texts")
 
-    variants = texts.mapInArrow(_variants, f"key long, side int, doc_id {kind}, line int, wording long")
+    variants = _variants(texts, least)
     line = F.struct("doc_id", "line", "wording")
     # a changed word meets its like; a line with one word more meets the line without it
     met = variants.groupBy("key").agg(
