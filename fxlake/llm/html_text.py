@@ -29,27 +29,63 @@ RUN_WORDS = 4
 """Words that two pages must share for a run to count as repeated."""
 
 _SILENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.DOTALL | re.IGNORECASE)
 _TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>|</[^>]*>")
-_NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_ANCHORS = frozenset("section h1 h2 h3 h4 h5 h6".split())
+"""Elements whose id is made from their heading, and says nothing of their part in the page."""
 _FRAME = frozenset("nav footer aside form menu button dialog".split())
 _FRAME_NAMES = frozenset(
     "ad ads advert adverts advertisement banner sponsor sponsored promo cookie cookies consent notice alert sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer comment comments reply replies respond share sharing social related "
-    "newsletter subscribe signup popup modal complementary contentinfo".split())
+    "newsletter subscribe signup popup modal complementary contentinfo "
+    "ad-banner ad-container ad-slot ad-wrapper cookie-banner cookie-bar cookie-consent cookie-notice comment-form comment-list "
+    "comments-area comments-section main-nav nav-menu site-nav post-navigation site-footer page-footer related-articles related-posts "
+    "share-buttons social-links social-share newsletter-signup".split())
 
 
 def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element holds something other than the page's own text."""
+    """Whether an element holds something other than the page's own text, by its tag or a whole name it has."""
     if tag in _FRAME or (tag == "header" and not in_article):
         return True
-    if tag in ("html", "body", "article", "main") or "=" not in attributes:
+    # an inline element is part of a sentence, whatever its name
+    if tag in ("html", "body", "article", "main") or tag in _INLINE or "=" not in attributes:
         return False
-    names = " ".join("".join(m) for m in _NAMES.findall(attributes)).lower()
-    return not _FRAME_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    naming = ("class", "role") if tag in _ANCHORS else ("class", "role", "id")
+    return any(
+        not _FRAME_NAMES.isdisjoint("".join(value).lower().split())
+        for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() in naming)
+
+
+def _around_text(tags: list[re.Match]) -> set[int]:
+    """Where the elements start that hold the page's `main`, or the first `article` in it or of a page without one.
+
+    Later articles can be comments or teasers, so elements around those are judged like any other.
+    """
+    starts = {"main": [], "article": []}
+    for m in tags:
+        if not m[1] and (m[2] or "").lower() in starts:
+            starts[m[2].lower()].append(m.start())
+    inner = starts["main"][:1]
+    inner += [at for at in starts["article"] if not inner or at > inner[0]][:1]
+    if not inner:
+        return set()
+    around, opened = set(), {}
+    for m in tags:
+        tag = (m[2] or "").lower()
+        if not tag or tag in _VOID or m[3].endswith("/"):
+            continue
+        if not m[1]:
+            opened.setdefault(tag, []).append(m.start())
+        elif opened.get(tag):
+            start = opened[tag].pop()
+            if any(start < at < m.start() for at in inner):
+                around.add(start)
+    # an element that is never closed reaches to the end of the page
+    return around | {start for left in opened.values() for start in left if start < inner[-1]}
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:
@@ -63,7 +99,9 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
             blocks.append(("frame" if frame else "article" if article else "loose", text))
         parts.clear()
 
-    for m in _TAG.finditer(page):
+    tags = list(_TAG.finditer(page))
+    around = _around_text(tags)
+    for m in tags:
         parts.append(page[at : m.start()])
         at, tag = m.end(), (m[2] or "").lower()
         ends, plain = m[1] == "/", tag in _VOID or (m[3] or "").endswith("/")
@@ -73,7 +111,7 @@ def page_blocks(page: str) -> list[tuple[str, str]]:
                 frame = None
                 continue
             frame = (tag, frame[1] + (-1 if ends else 1))
-        elif tag and not frame and not ends and not plain and _is_frame(tag, m[3], article > 0):
+        elif tag and not frame and not ends and not plain and m.start() not in around and _is_frame(tag, m[3], article > 0):
             close()
             frame = (tag, 1)
             continue

@@ -1,4 +1,6 @@
-from fxlake.llm.html_text import extract_text
+import pytest
+
+from fxlake.llm.html_text import extract_text, page_blocks
 
 # made-up pages of one host
 FRAME = "<nav><ul><li><a href='/'>Home</a></li></ul></nav><div>Welcome to our site, read the house rules first</div>"
@@ -22,3 +24,18 @@ def test_articles_and_unique_blocks_stay(spark):
         (1, "Head & tail\n\nOne bold word!"), (2, "This page has a text of its own that no other page holds."), (3, "Text\n\nEnd"),
         (4, ""), (5, ""), (6, "no markup, 1 < 2"), (7, "unclosed tags\n\nhere"), (7, "unclosed tags\n\nhere")]
     assert extract_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("html", "text"), [
+    ("<div class='layout has-sidebar'><article><p>Text</p></article></div>", "Text"),
+    ("<div class='no-comments'><article><p>Text</p></article></div>", "Text"),
+    ("<div class='sidebar'><main><p>Text</p></main></div><div class='sidebar'>Menu</div>", "Text"),
+    ("<form id='page'><main><div class='modal'><article><p>Text</p></article></div></main></form>", "Text"),
+    ("<article><h2 id='cookie'>Cookies</h2><section id='related-work'><p>Bake</p></section></article>", "Cookies|Bake"),
+    ("<article><pre><code>x = 1 <span class='comment'># one</span></code></pre></article>", "x = 1 # one"),
+    ("<article><p data-role='menu' title='class=ad'>Text</p><div class='big ad'>Buy</div></article>", "Text"),
+    ("<article><svg class='icon' viewBox='0 0 1 1'/><p>Text</p><svg><path d=''/>drawn</svg><p>End</p></article>", "Text|End"),
+    ("<article><p>Text</p></article><div class='comments'><article><p>me too</p></article></div>", "Text"),
+])
+def test_names_of_elements(html, text):
+    assert "|".join(t for kind, t in page_blocks(f"<body>{html}</body>") if kind == "article") == text
