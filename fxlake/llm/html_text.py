@@ -3,14 +3,15 @@
 The markup settles most blocks: what stands in an article is its text, and what stands in menus,
 footers, adverts, forms and the like is not.  Any other block is judged by the host's pages
 together.  The words outside articles make one stream for each page.  In the suffix array of all
-streams of a host, suffixes that begin with the same words stand together; where they come from
-different pages, those words are boilerplate.  Only the first words of each suffix decide,
+streams of a host, suffixes that begin with the same words stand together; where a long run of words
+comes from enough of the host's pages, it is boilerplate.  Only the first words of each suffix decide,
 so Spark groups suffixes by them, which splits even the largest host over many tasks.
 A block is kept unless repeated runs cover most of its words.
 
+Pages count by their text: a text under several urls of a host is one page, and no copy loses it.
+
 Defined results: a page that is null or has no text of its own gives an empty string; a null
-url counts as a host of its own; rows with the same page_id are extracted separately, but count as
-one page when runs are compared.
+url counts as a host of its own; rows with the same page_id are extracted separately.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ from pyspark.sql import functions as F
 
 from fxlake.sources.tables import read_table
 
-RUN_WORDS = 4
-"""Words that two pages must share for a run to count as repeated."""
+RUN_WORDS = 8
+"""Words that pages must share for a run to count as repeated."""
+
+LEAST_PAGES = 3
+LEAST_SHARE = 0.01
+"""Pages that must hold a repeated run: so many, and so large a part of the host's."""
 
 _SILENT = re.compile(
     r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)",
@@ -145,16 +150,21 @@ def repeated_runs(parsed: DataFrame, size: int = RUN_WORDS) -> DataFrame:
     the same page_id.
     """
     outside = F.filter("blocks", lambda b: b["kind"] != "article")
-    stream = F.split(F.array_join(F.transform(outside, lambda b: b["text"]), " "), " ")
+    own = F.filter("blocks", lambda b: b["kind"] != "frame")
     host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))
-    suffixes = (
-        parsed.where(F.size(outside) > 0).select(
-            "page_id", F.xxhash64("blocks").alias("version"), host.alias("host"), F.exists("blocks", lambda b: b["kind"] == "loose").alias("loose"), stream.alias("words"))
-        .select("page_id", "version", "host", "loose", F.posexplode(F.transform("words", lambda w, i: F.struct(
-            *(F.get("words", i + k).alias(f"w{k}") for k in range(size))))).alias("place", "start"))
-        .select("page_id", "version", "loose", "place", F.xxhash64("host", "start").alias("prefix"))
-    )
-    shared = suffixes.groupBy("prefix").agg(F.min("page_id").alias("a"), F.max("page_id").alias("b")).where("a < b")
+    streams = parsed.select(
+        "page_id", F.xxhash64("blocks").alias("version"), F.xxhash64(host).alias("host"), F.xxhash64(own).alias("content"),
+        F.exists("blocks", lambda b: b["kind"] == "loose").alias("loose"),
+        F.split(F.array_join(F.transform(outside, lambda b: b["text"]), " "), " ").alias("words"))
+    # the last words of a stream begin no run of the whole size
+    runs = F.transform(F.sequence(F.lit(1), F.size("words") - size + 1), lambda i: F.xxhash64("host", F.slice("words", i, size)))
+    suffixes = streams.where(F.size("words") >= size).select(
+        "page_id", "version", "host", "content", "loose", F.posexplode(runs).alias("place", "prefix"))
+    # only hosts with a block to judge need their runs counted
+    judged = streams.where("loose").select("host").distinct()
+    pages = streams.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages")).join(judged, "host", "left_semi")
+    held = suffixes.select("host", "prefix", "content").distinct().groupBy("host", "prefix").agg(F.count("*").alias("n"))
+    shared = held.where(F.col("n") >= LEAST_PAGES).join(pages, "host").where(F.col("n") >= LEAST_SHARE * F.col("pages")).select("prefix")
     return suffixes.where("loose").join(shared, "prefix", "left_semi").select("page_id", "version", "place")
 
 

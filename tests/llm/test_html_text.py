@@ -1,6 +1,9 @@
+import random
+
 import pytest
 
 from fxlake.llm.html_text import extract_text, page_blocks
+from tests.llm.rows import sentence
 
 # made-up pages of one host
 FRAME = "<nav><ul><li><a href='/'>Home</a></li></ul></nav><div>Welcome to our site, read the house rules first</div>"
@@ -39,3 +42,17 @@ def test_articles_and_unique_blocks_stay(spark):
 ])
 def test_names_of_elements(html, text):
     assert "|".join(t for kind, t in page_blocks(f"<body>{html}</body>") if kind == "article") == text
+
+
+def test_only_what_many_pages_of_a_host_hold_goes(spark):
+    rng = random.Random(4)
+    # made-up prose of few words, so that any two pages share short runs
+    prose = [" ".join(sentence(rng, 30, 12)) for _ in range(400)]
+    legal = "All prices are given without tax and may change at any time"
+    quote = "the quick brown fox jumps over the lazy dog and then sleeps"
+    rows = [(i, f"http://big/{i}", f"<p>{text}</p>{f'<p>{quote}</p>' if i < 3 else ''}<p>{legal}</p>") for i, text in enumerate(prose)]
+    copies = [(1000 + i, f"http://small/{i}", f"<nav>Page {i}</nav><p>{prose[0]}</p>") for i in range(5)]
+    pages = spark.createDataFrame(rows + copies, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in extract_text(pages).collect()}
+    assert got == {i: f"{text}\n\n{quote}" if i < 3 else text for i, text in enumerate(prose)} | {
+        1000 + i: prose[0] for i in range(5)}
