@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fxlake.llm.line_dedup import remove_repeated_lines
 from fxlake.llm.packing import pack_documents
-from fxlake.llm.quality_rules import keep_good_documents
+from fxlake.llm.quality_rules import clean_documents
 from fxlake.llm.shingle_join import keep_first_copies
 from fxlake.llm.substring_dedup import remove_repeats
 from fxlake.sources.tables import read_table
@@ -21,8 +21,8 @@ from fxlake.sources.workspace import materialise
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents that are too short, repeat themselves or consist of the host's boilerplate."""
-    return keep_good_documents(docs)
+    """Removes the host's boilerplate lines, and drops documents that are too short, repeat themselves or have little else."""
+    return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Everything here is DataFrame functions; no Python runs on the rows.
 
 A line that many documents of one host hold is boilerplate.  Lines are compared after
 lower-casing and trimming, by a 64-bit hash of host and line.  A line above the
-limit counts as removed in every document but the first that holds it (smallest doc_id), so
+limit is removed from every document but the first that holds it (smallest doc_id), so
 that one document of a group of copies always stays.  A document with too small a share of
 its lines' text left is depleted and rejected.
 
@@ -84,10 +84,13 @@ def base_failed() -> Column:
     return (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
 
 
+def _plain(text: Column) -> Column:
+    return F.lower(_spaced(text, "\t\x0b\x0c\r"))
+
+
 def _line_keys(host: Column, text: Column) -> Column:
     """Hash and length of each distinct normalised line of a text that has a word."""
-    plain = F.lower(_spaced(text, "\t\x0b\x0c\r"))
-    lines = F.array_remove(F.array_distinct(F.transform(F.split(plain, "\n"), lambda line: F.trim(line))), "")
+    lines = F.array_remove(F.array_distinct(F.transform(F.split(_plain(text), "\n"), lambda line: F.trim(line))), "")
     return F.transform(lines, lambda line: F.struct(
         F.xxhash64(host, line).alias("line"), F.length(line).alias("n")))
 
@@ -104,7 +107,7 @@ def frequent_lines(docs: DataFrame, host: str, limit: int) -> DataFrame:
         .select("doc_id", "l.line", "l.n")
     )
     common = (
-        lines.groupBy("line").agg(F.count("*").alias("n_docs"), F.min("doc_id").alias("first"))
+        lines.groupBy("line").agg(F.count_distinct("doc_id").alias("n_docs"), F.min("doc_id").alias("first"))
         .where(F.col("n_docs") > limit).select("line", "first")
     )
     return lines.join(common, "line", "left").select(
@@ -133,6 +136,19 @@ def keep_good_documents(docs: DataFrame, **limits) -> DataFrame:
     return docs.alias("d").join(rejected.alias("r"), by, "left_anti")
 
 
+def clean_documents(docs: DataFrame, host: str = "source", limit: int = 10, least_left: float = 0.3) -> DataFrame:
+    """The rows of `docs` that pass, their text without the lines that `frequent_lines` marks as removed."""
+    kept = keep_good_documents(docs, host=host, limit=limit, least_left=least_left)
+    removed = frequent_lines(docs, host, limit).where("removed").groupBy(F.col("doc_id").alias("_found_in")).agg(
+        F.collect_set("line").alias("_removed"))
+    plain = F.split(_plain(F.col("text")), "\n")
+    joined = kept.join(removed, F.col("doc_id") == F.col("_found_in"), "left").withColumn(
+        "_keys", F.when(F.col("_removed").isNotNull(), F.transform(plain, lambda line: F.xxhash64(F.col(host), F.trim(line)))))
+    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", F.get("_keys", i)))
+    text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    return joined.withColumn("text", text).select(*docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The verdict of the quality rules on every document."""
     return judge_documents(read_table(spark, folder, "documents"))

@@ -1,7 +1,7 @@
 import random
 from collections import defaultdict
 
-from fxlake.llm.quality_rules import frequent_lines, judge_documents, keep_good_documents
+from fxlake.llm.quality_rules import clean_documents, frequent_lines, judge_documents, keep_good_documents
 from tests.llm.rows import ODD_ROWS, documents, sentence, words
 
 
@@ -47,3 +47,19 @@ def test_repeated_rows_and_empty_table(spark):
     docs = documents(spark, [(1, " ".join(f"t{i}" for i in range(30)))] * 3 + [(2, None, None)])
     assert [r.kept for r in judge_documents(docs).orderBy("doc_id").collect()] == [True] * 3 + [False]
     assert judge_documents(docs.limit(0)).count() == 0
+
+
+def test_text_without_the_lines_of_a_host(spark):
+    rng = random.Random(3)
+    own = [" ".join(sentence(rng, 30)) for _ in range(12)]
+    rows = [(i, f"{text}\n\n Read\tMORE \nEnd {i}", "a") for i, text in enumerate(own)] + [(50, f"{own[0]}\nread more", "b"), (51, "read more", "a")]
+    docs = documents(spark, rows)
+    out = clean_documents(docs)
+    assert out.columns == docs.columns
+    assert {r.doc_id: r.text for r in out.collect()} == {
+        0: rows[0][1], 50: rows[12][1]} | {i: f"{own[i]}\n\nEnd {i}" for i in range(1, 12)}
+
+
+def test_rows_of_one_document_count_once(spark):
+    docs = documents(spark, [(1, "same line")] * 11 + [(2, "same line")])
+    assert frequent_lines(docs, "source", 10).where("removed").count() == 0
