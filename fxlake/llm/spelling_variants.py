@@ -71,7 +71,16 @@ def letter_counts(words: list[str]) -> np.ndarray:
     """The point of each word: how many of its letters fall into each group."""
     codes, lengths = _codes(words)
     place = np.repeat(np.arange(len(words)) * COORDINATES, lengths) + codes % COORDINATES
-    return np.bincount(place, minlength=len(words) * COORDINATES).reshape(-1, COORDINATES).astype(np.int32)
+    return np.bincount(place, minlength=len(words) * COORDINATES).reshape(-1, COORDINATES)
+
+
+def packed_points(words: list[str]) -> np.ndarray:
+    """Each point in 64 bits, two for a coordinate: set if it is at least 1, and at least 2.
+
+    The bits in which two points differ are at most their distance.
+    """
+    counts = letter_counts(words)
+    return np.packbits(np.stack([counts > 0, counts > 1], axis=2).reshape(-1, 2 * COORDINATES), axis=1).view(np.uint64)[:, 0]
 
 
 def _moves() -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +98,7 @@ def _in_tasks(words: DataFrame, tasks: int) -> DataFrame:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            points = letter_counts(batch["word"].to_pylist()).astype(np.int64)
+            points = letter_counts(batch["word"].to_pylist())
             cells = np.stack([points[:, i::CELL_COORDINATES].sum(axis=1) for i in range(CELL_COORDINATES)], axis=1)
             length = points.sum(axis=1)
             around = cells[:, None] + moves
@@ -111,42 +120,46 @@ def _in_tasks(words: DataFrame, tasks: int) -> DataFrame:
 
 
 class LetterTree:
-    """A balanced k-d tree of points: each level halves every box along the coordinate in which it is widest."""
+    """A k-d tree of packed points: each level splits a box where a coordinate reaches the bound that comes nearest to halving it."""
 
     def __init__(self, points: np.ndarray):
-        self.order, edges = np.arange(len(points)), np.array([0, len(points)])
-        self.boxes = []
-        while True:
-            sorted_points = points[self.order]
-            low, high = (f.reduceat(sorted_points, edges[:-1], axis=0) for f in (np.minimum, np.maximum))
-            self.boxes.append((low, high))
-            if np.diff(edges).max() <= LEAF:
-                break
-            box = np.repeat(np.arange(len(low)), np.diff(edges))
-            widest = (high - low).argmax(axis=1)
-            self.order = self.order[np.lexsort((sorted_points[np.arange(len(box)), widest[box]], box))]
-            halves = np.empty(2 * len(edges) - 1, np.int64)
-            halves[::2], halves[1::2] = edges, (edges[:-1] + edges[1:]) // 2
-            edges = halves
-        self.edges, self.points = edges, points[self.order]
-
-    def near(self, queries: np.ndarray, most: int = 2) -> tuple[np.ndarray, np.ndarray]:
-        """(query, point) of all pairs at most so far apart."""
-        query, box = np.arange(len(queries)), np.zeros(len(queries), np.int64)
-        for level, (low, high) in enumerate(self.boxes):
+        self.order, path = np.arange(len(points)), np.zeros(len(points), np.int64)
+        self.levels = []
+        for level in range(max(1, len(points) // LEAF).bit_length()):
             if level:
-                query, box = np.repeat(query, 2), np.stack([2 * box, 2 * box + 1], axis=1).ravel()
-            asked = queries[query]
-            gap = np.maximum(low[box] - asked, 0) + np.maximum(asked - high[box], 0)
-            inside = gap.sum(axis=1) <= most
+                bits = np.unpackbits(points[self.order].view(np.uint8).reshape(-1, 8), axis=1)
+                sizes = np.diff(np.r_[starts, len(points)])
+                split = np.abs(2 * np.add.reduceat(bits, starts, axis=0, dtype=np.int64) - sizes[:, None]).argmin(axis=1)
+                path = 2 * path + bits[np.arange(len(bits)), np.repeat(split, sizes)]
+                sort = np.argsort(path, kind="stable")
+                self.order, path = self.order[sort], path[sort]
+            starts = np.flatnonzero(np.r_[True, path[1:] != path[:-1]])
+            there = points[self.order]
+            self.levels.append((path[starts], np.bitwise_and.reduceat(there, starts), np.bitwise_or.reduceat(there, starts)))
+        self.edges, self.points = np.r_[starts, len(points)], points[self.order]
+
+    def near(self, queries: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+        """(query, point) of all pairs at most so far apart."""
+        query, box, above = np.arange(len(queries)), np.zeros(len(queries), np.int64), None
+        for paths, low, high in self.levels:
+            if above is not None:
+                first = np.searchsorted(paths, 2 * above)
+                query, box = _expand(query, first[box], np.searchsorted(paths, 2 * above + 2)[box])
+            asked, above = queries[query], paths
+            # the coordinates in which the query lies below or above the whole box
+            inside = np.bitwise_count(low[box] & ~asked) + np.bitwise_count(asked & ~high[box]) <= most
             query, box = query[inside], box[inside]
-        many = self.edges[box + 1] - self.edges[box]
-        query = np.repeat(query, many)
-        point = np.arange(many.sum()) + np.repeat(self.edges[box] - np.cumsum(many) + many, many)
-        inside = np.abs(queries[query] - self.points[point]).sum(axis=1) <= most
+        query, point = _expand(query, self.edges[box], self.edges[box + 1])
+        inside = np.bitwise_count(queries[query] ^ self.points[point]) <= most
         return query[inside], self.order[point[inside]]
 
 
+def _expand(query: np.ndarray, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each query with every number from `first` up to `last`."""
+    many = last - first
+    return np.repeat(query, many), np.arange(many.sum()) + np.repeat(first - np.cumsum(many) + many, many)
+
+
 def one_letter_apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Whether each row of letters differs from its partner by one edit; rows of b are as long or one letter longer."""
     if a.shape[1] == b.shape[1]:
@@ -164,13 +177,13 @@ def _near_words(rows: pd.DataFrame) -> pd.DataFrame:
     out = [pd.DataFrame({"word": [], "near": [], "near_n": []}).astype({"near_n": "int64"})]
     for length, there in stored.items():
         words, letters = there["word"].to_numpy(), _codes(list(there["word"]))[0].reshape(-1, length)
-        tree = LetterTree(letter_counts(list(words)))
+        tree = LetterTree(packed_points(list(words)))
         for shorter in (0, 1):
             asks = asking.get(length - shorter)
             for at in range(0, 0 if asks is None else len(asks), QUERIES):
                 some = asks.iloc[at : at + QUERIES]
                 asked = some["word"].to_numpy()
-                a, b = tree.near(letter_counts(list(asked)))
+                a, b = tree.near(packed_points(list(asked)), 2 - shorter)
                 own = _codes(list(asked))[0].reshape(-1, length - shorter)
                 true = one_letter_apart(own[a], letters[b])
                 a, b = a[true], b[true]

@@ -46,7 +46,7 @@ def _buckets(unit: np.ndarray) -> np.ndarray:
     chance = np.random.default_rng(1)
     lines = chance.normal(size=(unit.shape[1], TABLES * PROJECTIONS))
     cells = np.floor(unit @ lines / CELL + chance.uniform(size=TABLES * PROJECTIONS)).astype(np.int64).view(np.uint64)
-    key = np.broadcast_to(np.arange(TABLES, dtype=np.uint64), (len(unit), TABLES))
+    key = np.broadcast_to(mix(np.arange(1, TABLES + 1, dtype=np.uint64)), (len(unit), TABLES))
     for at in range(PROJECTIONS):
         key = mix(key + cells[:, at * TABLES : (at + 1) * TABLES])
     return key.view(np.int64)
