@@ -14,13 +14,13 @@ equally frequent ones is a variant of the first of them in code-point order.
 
 from __future__ import annotations
 
-from collections import Counter
+import re
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,35 +31,42 @@ LEAST_LETTERS, LEAST_OCCURRENCES = 5, 3
 RATIO = 2
 """How many times as frequent as its variant a word must be."""
 
-LETTERS = regex.compile(r"[A-Za-zÀ-ÿ]+")
-LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+_LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+_LOWER = bytes(c + 32 if ord("A") <= c <= ord("Z") else c for c in range(256))
 
 COORDINATES, CELL_COORDINATES = 32, 6
 LEAF = 32
 TASK_WORDS = 5000
+COUNTED_WORDS = 500_000
 QUERIES = 2048
 """Words looked up at once in a tree."""
 
 
+def letter_runs(text: str | None) -> list[str]:
+    """The runs of letters in a text; only A to Z are made small."""
+    return _LETTERS.findall((text or "").encode().translate(_LOWER).decode())
+
+
 def count_words(texts: DataFrame) -> DataFrame:
-    """(word, n) of the frequent words of the column `text` that are long enough; only A to Z are made small."""
+    """(word, n) of the frequent words of the column `text` that are long enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = Counter()
+        found = []
         for batch in batches:
             for text in batch["text"]:
-                found.update(LETTERS.findall((text.as_py() or "").translate(LOWER)))
-            if len(found) > 200_000:
-                yield _as_batch(found)
-                found = Counter()
-        yield _as_batch(found)
+                found += letter_runs(text.as_py())
+                if len(found) > COUNTED_WORDS:
+                    yield _counts(found)
+                    found = []
+        yield _counts(found)
 
     return texts.select("text").mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(
         F.col("n") >= LEAST_OCCURRENCES)
 
 
-def _as_batch(found: Counter) -> pa.RecordBatch:
-    long = [(word, n) for word, n in found.items() if len(word) >= LEAST_LETTERS]
-    return pa.record_batch([pa.array([w for w, _ in long], pa.string()), pa.array([n for _, n in long], pa.int64())], ["word", "n"])
+def _counts(words: list[str]) -> pa.RecordBatch:
+    counts = pc.value_counts(pa.array(words, pa.string()))
+    long = pc.greater_equal(pc.utf8_length(counts.field("values")), LEAST_LETTERS)
+    return pa.record_batch(counts.flatten(), ["word", "n"]).filter(long)
 
 
 def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
