@@ -33,10 +33,13 @@ LEAST_PAGES = 3
 LEAST_SHARE = 0.01
 """Pages that must hold a repeated run: so many, and so large a part of the host's."""
 
+_ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
+"""What stands in a tag after its name; a quote opens a value only after an equals sign."""
+
 _SILENT = re.compile(
-    r"<!--.*?(?:-->|\Z)|<svg\b(?:\"[^\"]*\"|'[^']*'|[^>\"'])*(?<=/)>|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    rf"<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?:(?<=/)>|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title|object|canvas)\b[^>]*+(?:>.*?(?:</\1\s*>|\Z)|\Z)",
     re.DOTALL | re.IGNORECASE)
-_TAG = re.compile(r"<(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)|<[!?][^>]*>|</[^>]*>")
+_TAG = re.compile(rf"<(/?)([a-zA-Z][a-zA-Z0-9-]*)({_ATTRIBUTES})(?:>|\Z)|<[!?][^>]*>|</[^>]*>")
 _ATTRIBUTE = re.compile(r"([^\s=\"'/]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))")
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -57,7 +60,7 @@ def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in _FRAME or (tag == "header" and not in_article):
         return True
     # an inline element is part of a sentence, whatever its name
-    if tag in ("html", "body", "article", "main") or tag in _INLINE or "=" not in attributes:
+    if tag in ("html", "body", "main") or tag in _INLINE or "=" not in attributes:
         return False
     naming = ("class", "role") if tag in _ANCHORS else ("class", "role", "id")
     return any(
@@ -66,7 +69,7 @@ def _is_frame(tag: str, attributes: str, in_article: bool) -> bool:
 
 
 def _around_text(tags: list[re.Match]) -> set[int]:
-    """Where the elements start that hold the page's `main`, or the first `article` in it or of a page without one.
+    """Where the elements start that are or hold the page's `main`, or the first `article` in it or of a page without one.
 
     Later articles can be comments or teasers, so elements around those are judged like any other.
     """
@@ -87,10 +90,10 @@ def _around_text(tags: list[re.Match]) -> set[int]:
             opened.setdefault(tag, []).append(m.start())
         elif opened.get(tag):
             start = opened[tag].pop()
-            if any(start < at < m.start() for at in inner):
+            if any(start <= at < m.start() for at in inner):
                 around.add(start)
     # an element that is never closed reaches to the end of the page
-    return around | {start for left in opened.values() for start in left if start < inner[-1]}
+    return around | {start for left in opened.values() for start in left if start <= inner[-1]}
 
 
 def page_blocks(page: str) -> list[tuple[str, str]]:

@@ -141,10 +141,8 @@ def clean_documents(docs: DataFrame, host: str = "source", limit: int = 10, leas
     kept = keep_good_documents(docs, host=host, limit=limit, least_left=least_left)
     removed = frequent_lines(docs, host, limit).where("removed").groupBy(F.col("doc_id").alias("_found_in")).agg(
         F.collect_set("line").alias("_removed"))
-    plain = F.split(_plain(F.col("text")), "\n")
-    joined = kept.join(removed, F.col("doc_id") == F.col("_found_in"), "left").withColumn(
-        "_keys", F.when(F.col("_removed").isNotNull(), F.transform(plain, lambda line: F.xxhash64(F.col(host), F.trim(line)))))
-    left = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_removed", F.get("_keys", i)))
+    joined = kept.join(removed, F.col("doc_id") == F.col("_found_in"), "left")
+    left = F.filter(F.split("text", "\n"), lambda line: ~F.array_contains("_removed", F.xxhash64(F.col(host), F.trim(_plain(line)))))
     text = F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.withColumn("text", text).select(*docs.columns)
 

@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -39,11 +40,21 @@ def test_articles_and_unique_blocks_stay(spark):
     ("<article><p data-role='menu' title='class=ad'>Text</p><div class='big ad'>Buy</div></article>", "Text"),
     ("<article><svg class='icon' viewBox='0 0 1 1'/><p>Text</p><svg><path d=''/>drawn</svg><p>End</p></article>", "Text|End"),
     ("<article><p>Text</p></article><div class='comments'><article><p>me too</p></article></div>", "Text"),
+    ("<main><article><p>Text</p><article class='comment'><p>me too</p></article></article></main><article class='comment'>me</article>", "Text"),
+    ("<article class='comment'><p>Text</p></article>", "Text"),
+    ("<article><p title=it's>First</p><p class=\"x\"\">Second isn't lost</p><p title='a > b'>Third</p></article>", "First|Second isn't lost|Third"),
 ])
 def test_names_of_elements(html, text):
     assert "|".join(t for kind, t in page_blocks(f"<body>{html}</body>") if kind == "article") == text
 
 
+def test_long_malformed_pages_take_no_longer():
+    start = time.process_time()
+    assert page_blocks("Text" + "<a " * 300_000 + "'") == [("loose", "Text")]
+    assert page_blocks("<svg " * 300_000 + "\"") == []
+    assert time.process_time() - start < 20
+
+
 def test_only_what_many_pages_of_a_host_hold_goes(spark):
     rng = random.Random(4)
     # made-up prose of few words, so that any two pages share short runs
