@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ("fx_payloads", "fx_requests", "fx_ndjson", "fx_staging", "fx_mart")
+TABLES = ("fx_payloads", "fx_requests", "fx_ndjson", "fx_staging", "fx_mart", "orders")
 
 
 def norm(value):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from fxlake.plans import documents, jobs, staging
+from fxlake.plans import documents, jobs, rates, staging
 from fxlake.plans.reference_sql import all_sql
 from tests.compare import assert_same, duckdb_rows, spark_rows
 
@@ -31,6 +31,10 @@ QUERIES = {
     "ndjson_roundtrip": jobs.ndjson_roundtrip,
     "dedupe_requests": documents.dedupe_requests,
     "landing_delays": documents.landing_delays,
+    "calendar_rates": rates.calendar_rates,
+    "rebase_rates": rates.rebase_rates,
+    "monthly_rates": rates.monthly_rates,
+    "suspect_rates": rates.suspect_rates,
     "read_ndjson": jobs.read_ndjson,
     "replace_staging": jobs.replace_staging,
     "load_processed_zone": jobs.load_processed_zone,
