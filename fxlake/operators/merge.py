@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fxlake import schemas
@@ -80,6 +80,22 @@ def revision_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def rate_versions(landed: DataFrame) -> DataFrame:
+    """The values of each key in the order in which they arrived, equal ones in a row as one version.
+
+    ``landed`` is as for :func:`revision_history`.  ``valid_to`` is the start of the next version, NULL for the last;
+    ``n_landings`` counts the landings that gave the version.  All steps share one shuffle by key.
+    """
+    arrival = Window.partitionBy(*schemas.KEY).orderBy("file_mtime", "payload_id")
+    number, total = F.row_number().over(arrival), F.count("*").over(Window.partitionBy(*schemas.KEY))
+    first = ~F.col("rate").eqNullSafe(F.lag("rate").over(arrival)) | (F.col("_number") == 1)
+    starts = landed.withColumn("_number", number).withColumn("_total", total).withColumn("_first", first).where("_first")
+    return starts.select(
+        *schemas.KEY, "rate", "payload_id", F.col("file_mtime").alias("valid_from"),
+        F.lead("file_mtime").over(arrival).alias("valid_to"),
+        (F.coalesce(F.lead("_number").over(arrival), F.col("_total") + 1) - F.col("_number")).alias("n_landings"))
+
+
 def upsert_mart(target: DataFrame, source: DataFrame) -> DataFrame:
     """Merge recomputed mart rows into a published mart.
 

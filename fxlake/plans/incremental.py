@@ -40,7 +40,7 @@ from fxlake.operators import merge, quality, series
 from fxlake.operators.sequence import sequence_ids
 from fxlake.sinks import layers
 
-STAGING_COLUMNS = ("fx_date", "base", "symbol", "rate", "load_ts", "payload_id")
+STAGING_COLUMNS = ("fx_date", "base", "symbol", "rate", "load_ts", "payload_id", "place")
 MART_COLUMNS = ("fx_date", "base", "symbol", "rate", "change_1d", "change_7d", "load_ts")
 
 
@@ -108,14 +108,14 @@ class IncrementalLoader:
     def raw_log(self) -> DataFrame:
         return layers.read_or_empty(self.spark, self.lake.raw_log, schemas.RAW_LOG)
 
-    def started_batches(self) -> set[int]:
-        """Stream batch ids whose load has started before (a small set of integers)."""
+    def has_started(self, batch_id: int) -> bool:
+        """Whether the load of a stream batch has started before."""
         path = self.lake.table("started_batches")
-        if not layers.exists(self.spark, path):
-            return set()
-        return {r[0] for r in self.spark.read.parquet(path).select("batch_id").distinct().collect()}
+        return layers.exists(self.spark, path) and not self.spark.read.parquet(path).where(F.col("batch_id") == batch_id).isEmpty()
 
-    def load(self, landings: DataFrame, load_ts: dt.datetime, batch_id: int | None = None) -> LoadReport:
+    def load(
+        self, landings: DataFrame, load_ts: dt.datetime, batch_id: int | None = None, override: bool = False
+    ) -> LoadReport:
         """Load ``landings`` (payload_id, file_path, payload, file_mtime) in load order.
 
         With ``batch_id`` (a stream micro-batch) the raw log and quarantine
@@ -124,9 +124,12 @@ class IncrementalLoader:
         once whatever step a failed attempt reached.  A replayed batch also
         refreshes the mart for all of its keys, since its first attempt may
         have written staging but not the mart.
+
+        A document that was loaded before keeps its place in the load order.  With ``override`` it takes a new
+        place at the end, so that its values win, as in a repair.
         """
         spark, lake = self.spark, self.lake
-        replayed = batch_id is not None and batch_id in self.started_batches()
+        replayed = batch_id is not None and self.has_started(batch_id)
         if batch_id is not None and not replayed:
             spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
                 lake.table("started_batches")
@@ -146,13 +149,15 @@ class IncrementalLoader:
         self._write_batch(rejected, lake.quarantine, batch_id)
         self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
 
-        placed = rows.join(self._places(), "payload_id", "left")
+        placed = rows.join(self._places(docs, override), "payload_id", "left")
         batch = merge.latest_by(
             placed, schemas.KEY, ["place", "file_mtime", "payload_id"], ["rate", "payload_id", "place"]
         ).withColumn("load_ts", F.lit(load_ts))
         written = self._upsert_staging(batch)
         if self.refresh_mart:
-            if self.full_refresh:
+            if not layers.exists(spark, lake.mart):
+                self.rebuild_mart(load_ts)
+            elif self.full_refresh:
                 self._upsert_mart(load_ts)
             else:
                 touched = written.withColumn("changed", F.lit(True)) if replayed else written
@@ -165,9 +170,15 @@ class IncrementalLoader:
         ).first()
         return LoadReport(written, gate, int(counts["a"]), int(counts["r"]))
 
-    def _places(self) -> DataFrame:
-        """Each document's place in the load order: its first id in the raw log."""
-        return self.raw_log().groupBy("payload_id").agg(F.min("id").alias("place"))
+    def _places(self, docs: DataFrame, newest: bool) -> DataFrame:
+        """Place of each of ``docs`` in the load order: its first id in the raw log, or its newest one."""
+        ids = self.raw_log().select("payload_id", "id").join(docs.select("payload_id"), "payload_id", "left_semi")
+        return ids.groupBy("payload_id").agg((F.max if newest else F.min)("id").alias("place"))
+
+    def rebuild_mart(self, load_ts: dt.datetime) -> None:
+        """Replace the mart by the changes of all of staging, in one pass."""
+        mart = mart_from_staging(self.staging(), load_ts)
+        layers.replace(mart.select(*MART_COLUMNS), self.lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
 
     def _write_batch(self, df: DataFrame, path: str, batch_id: int | None) -> None:
         """Append rows, into a ``batch_id`` partition that a replay replaces."""
@@ -202,8 +213,7 @@ class IncrementalLoader:
         dates = [r["fx_date"] for r in batch.select("fx_date").distinct().collect()]
         before = self.staging().where(F.col("fx_date").isin(dates))
         later = (
-            before.join(self._places().withColumnRenamed("place", "held"), "payload_id")
-            .join(batch.select(*schemas.KEY, "place"), list(schemas.KEY))
+            before.select(*schemas.KEY, F.col("place").alias("held")).join(batch.select(*schemas.KEY, "place"), list(schemas.KEY))
             .where(F.col("held") > F.col("place"))
             .select(*schemas.KEY)
         )
@@ -216,6 +226,7 @@ class IncrementalLoader:
                 F.col("b.rate").alias("rate"),
                 F.when(F.col("t.load_ts").isNull(), "insert").otherwise("update").alias("action"),
                 (F.col("t.load_ts").isNotNull() & ~F.col("b.rate").eqNullSafe(F.col("t.rate"))).alias("changed"),
+                F.col("t.rate").alias("previous_rate"),
             )
         )
         report_path = lake.scratch("written")

@@ -26,6 +26,7 @@ from fxlake.plans.incremental import IncrementalLoader, accepted_rows, judged_do
 from fxlake.sinks import layers
 from fxlake.sinks.raw_zone import land_raw as land_raw_zone
 from fxlake.sources.ndjson import read_lines, run_date_of
+from fxlake.sources.raw_zone import NoRawFile
 from fxlake.sources.raw_zone import latest_raw_file as pick_latest
 from fxlake.sources.raw_zone import scan_raw as scan_zone
 from fxlake.sources.tables import read_table
@@ -66,7 +67,7 @@ def incremental_daily_run(spark: SparkSession, folder: str, run_date: dt.date |
     rates = _rates_landings(spark, folder)
     loader.load(rates.where(F.col("run_date") < F.lit(run_date)), load_time())
     report = loader.load(rates.where(F.col("run_date") == F.lit(run_date)), load_time())
-    return report.written
+    return report.written.drop("previous_rate")
 
 
 def rerun_idempotence(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
@@ -88,13 +89,33 @@ def rerun_idempotence(spark: SparkSession, folder: str, run_date: dt.date | None
     return spark.createDataFrame(rows, "layer string, rows_before bigint, rows_after bigint")
 
 
+def _staging_loader(spark: SparkSession, folder: str, label: str) -> IncrementalLoader:
+    """A loader of staging alone, which starts with the rows of the staging table."""
+    lake = Lake.fresh(spark, label)
+    target = staging_plan.dedupe_staging(spark, folder)
+    layers.replace(target, lake.staging, partition_by=["fx_date"], sort_by=["base", "symbol"])
+    return IncrementalLoader(spark, lake, enforce_gate=False, refresh_mart=False)
+
+
+def load_raw_file(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """Load one raw rates file, the newest by default, over what staging holds; the keys it wrote.
+
+    The file's values win even where a later run has loaded others.  A rejected document writes nothing but its
+    row in the quarantine.  A path that never landed raises :class:`NoRawFile`.
+    """
+    landings = docs_plan.landings(spark, folder)
+    path = path or pick_latest(O.rates_files(landings)).first()["file_path"]
+    landing = O.latest_landings(landings.where(F.col("file_path") == path))
+    if landing.isEmpty():
+        raise NoRawFile(f"no file has landed at {path}")
+    report = _staging_loader(spark, folder, "raw-file").load(landing, load_time(), override=True)
+    return report.written.select(*schemas.KEY, "rate", "previous_rate", "action")
+
+
 def upsert_staging(spark: SparkSession, folder: str, run_date: dt.date | None = None) -> DataFrame:
     """Merge one run's accepted documents into keyed staging; ``touched`` marks batch keys."""
     run_date = run_date or docs_plan.default_run_date(spark, folder)
-    lake = Lake.fresh(spark, "upsert-staging")
-    target = staging_plan.dedupe_staging(spark, folder).withColumn("payload_id", F.lit(None).cast("bigint"))
-    layers.replace(target, lake.staging, partition_by=["fx_date"], sort_by=["base", "symbol"])
-    loader = IncrementalLoader(spark, lake, enforce_gate=False, refresh_mart=False)
+    loader = _staging_loader(spark, folder, "upsert-staging")
     report = loader.load(_rates_landings(spark, folder).where(F.col("run_date") == F.lit(run_date)), load_time())
     touched = report.written.select(*schemas.KEY, F.lit(True).alias("touched"))
     return (

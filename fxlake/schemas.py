@@ -39,8 +39,9 @@ MART_TABLE = "fx_mart"
 
 RATES_FILE = "fx_rates.json"
 
-# Keyed staging of the incremental path also keeps the winning landing.
-STAGING_KEYED = T.StructType(STAGING.fields + [T.StructField("payload_id", T.LongType())])
+# Keyed staging of the incremental path also keeps the winning landing and its place in the load order.
+STAGING_KEYED = T.StructType(
+    STAGING.fields + [T.StructField("payload_id", T.LongType()), T.StructField("place", T.LongType())])
 
 RAW_LOG = T.StructType([
     T.StructField("id", T.LongType()),
