@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake import schemas
@@ -103,10 +103,15 @@ def revision_history(spark: SparkSession, folder: str) -> DataFrame:
     return merge.revision_history(rows)
 
 
+def utc_date(time: Column) -> Column:
+    """The date of a time in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / F.lit(86_400_000_000)).cast("int"))
+
+
 def landing_delays(spark: SparkSession, folder: str) -> DataFrame:
     """Days between run date and landing (UTC), and the landing's rank for its path."""
     files = O.rates_files(landings(spark, folder)).select("payload_id", "file_path", "run_date", "file_mtime")
-    landed_on = F.date_from_unix_date(F.floor(F.unix_micros("file_mtime") / F.lit(86_400_000_000)).cast("int"))
+    landed_on = utc_date(F.col("file_mtime"))
     w = Window.partitionBy("file_path").orderBy("file_mtime", "payload_id")
     return files.select(
         "payload_id",

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fxlake.clock import load_time
@@ -207,11 +207,9 @@ def _export(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_flat_ndjson(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten every raw document to its own NDJSON file; rows with per-file counts."""
-    rows = _export(spark, folder)
-    counts = rows.groupBy("source_path").agg(F.count(F.lit(1)).alias("n_rows"))
-    return rows.join(counts, "source_path").select(
-        "source_path", "fx_date", "base", "symbol", "rate", "n_rows"
-    )
+    # a document is small, so its lines can be counted where they meet, without reading them twice
+    n_rows = F.count(F.lit(1)).over(Window.partitionBy("source_path"))
+    return _export(spark, folder).select("source_path", "fx_date", "base", "symbol", "rate", n_rows.alias("n_rows"))
 
 
 def write_ndjson(spark: SparkSession, folder: str) -> DataFrame:
@@ -225,11 +223,10 @@ def land_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Land every landing in order into a fresh raw zone; the zone as read back."""
     lake = Lake.fresh(spark, "land-raw")
     landings = docs_plan.landings(spark, folder)
-    land_raw_zone(O.latest_landings(landings), lake.raw_zone)
+    latest = O.latest_landings(landings)
+    land_raw_zone(latest, lake.raw_zone)
     zone = scan_zone(spark, lake.raw_zone, name=None).drop("file_mtime")
-    matches = zone.join(landings.select("file_path", "payload", "payload_id", "file_mtime"), ["file_path", "payload"])
-    survivor = F.max_by("payload_id", F.struct("file_mtime", "payload_id")).alias("payload_id")
-    ids = matches.groupBy("file_path").agg(survivor)
+    ids = latest.select("file_path", "payload_id")
     return zone.join(ids, "file_path", "left").select("file_path", "payload_id", "run_date", "base", "payload")
 
 

@@ -41,18 +41,18 @@ def flat_lines(docs: DataFrame, load_ts: dt.datetime, scale: int = 18, strict: b
     it is null or not a number.
     """
     folders = [O.path_segment(F.col("file_path"), name).alias(name) for name in FOLDERS]
-    ok = docs.withColumn("status", F.when(F.col("converts"), F.col("status"))) if strict else docs
-    flat = O.flatten_rates(ok, "file_path")
+    loads = (F.col("status") == "ok") & (F.col("converts") if strict else F.lit(True))
+    # both kinds of line come from one pass: a document without a day gives one row with no symbol
+    days = docs.select(*folders, "status", "doc_base", F.explode_outer(F.when(loads, F.col("days"))).alias("fx_date_text", "_day"))
+    flat = days.select("*", F.explode_outer("_day").alias("symbol", "rate_text")).where("symbol is not null or status = 'no_rows'")
     line = json_line(
         F.col("fx_date_text").alias("fx_date"),
-        F.col("base"),
+        F.col("doc_base").alias("base"),
         F.col("symbol"),
         D.exact_decimal(F.col("rate_text"), scale).alias("rate"),
         F.lit(load_ts).alias("load_ts"),
     )
-    observed = flat.select(*folders, line.alias("value"))
-    empty = docs.where(F.col("status") == "no_rows").select(*folders, F.lit("").alias("value"))
-    return observed.unionByName(empty)
+    return flat.select(*FOLDERS, F.when(F.col("symbol").isNull(), "").otherwise(line).alias("value"))
 
 
 def source_path(processed_file) -> object:

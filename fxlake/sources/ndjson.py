@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.functions import ndjson as N
+from fxlake.sources.workspace import materialise
 
 FIELDS = ("fx_date", "base", "symbol", "rate", "load_ts")
 
@@ -37,6 +38,8 @@ def read_lines(lines: DataFrame, scale: int = 18, path: str = "file_path") -> Nd
         path, "line_no", *[fields[f].alias(f) for f in FIELDS], fields["bad"].alias("_bad"),
         fields["rate_field_present"].alias("rate_field_present"),
     )
+    # written once, so that the failed files and the rows share one parse
+    typed = materialise(typed, "typed-lines")
     failed = typed.groupBy(path).agg(F.count_if("_bad").alias("bad_lines")).where("bad_lines > 0")
     rows = typed.join(failed.select(path), path, "left_anti").drop("_bad")
     return NdjsonLoad(rows, failed)

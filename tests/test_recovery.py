@@ -114,3 +114,19 @@ def test_load_one_raw_file(spark, case):
         assert_same(spark_rows(jobs.load_raw_file(spark, folder, path and path["file_path"])), expected)
     with pytest.raises(NoRawFile):
         jobs.load_raw_file(spark, folder, "raw/fx/none/fx_rates.json")
+
+
+def test_mart_refresh_scope(spark, case):
+    folder, _, _ = case
+    landings = brute.rates_files(brute.read(folder, "fx_payloads"))
+    staged, before, expected = {}, {}, []
+    day = lambda r: norm(r["file_mtime"]).date()
+    for load, group in groupby(sorted(landings, key=lambda r: (r["file_mtime"], r["payload_id"])), key=day):
+        staged = brute.load_in_order(list(group), staged)
+        after = brute.changes({k: v[0] for k, v in staged.items()})
+        for key, new in after.items():
+            old = before.get(key)
+            if new != old:
+                expected.append((load, *key, "new" if old is None else "rate" if old[0] != new[0] else "change"))
+        before = after
+    assert_same(spark_rows(recovery.mart_refresh_scope(spark, folder)), expected)
