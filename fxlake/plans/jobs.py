@@ -97,17 +97,23 @@ def _staging_loader(spark: SparkSession, folder: str, label: str) -> Incremental
     return IncrementalLoader(spark, lake, enforce_gate=False, refresh_mart=False)
 
 
+def raw_file_landing(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
+    """The latest landing of a path, by default of the newest rates file; :class:`NoRawFile` if there is none."""
+    landings = docs_plan.landings(spark, folder)
+    path = path or pick_latest(O.rates_files(landings)).first()["file_path"]
+    landing = O.latest_landings(landings.where(F.col("file_path") == path))
+    if landing.isEmpty():
+        raise NoRawFile(f"no file has landed at {path}")
+    return landing
+
+
 def load_raw_file(spark: SparkSession, folder: str, path: str | None = None) -> DataFrame:
     """Load one raw rates file, the newest by default, over what staging holds; the keys it wrote.
 
     The file's values win even where a later run has loaded others.  A rejected document writes nothing but its
     row in the quarantine.  A path that never landed raises :class:`NoRawFile`.
     """
-    landings = docs_plan.landings(spark, folder)
-    path = path or pick_latest(O.rates_files(landings)).first()["file_path"]
-    landing = O.latest_landings(landings.where(F.col("file_path") == path))
-    if landing.isEmpty():
-        raise NoRawFile(f"no file has landed at {path}")
+    landing = raw_file_landing(spark, folder, path)
     report = _staging_loader(spark, folder, "raw-file").load(landing, load_time(), override=True)
     return report.written.select(*schemas.KEY, "rate", "previous_rate", "action")
 
