@@ -8,6 +8,8 @@ mart and the quarantine of rejected documents and rows live under it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -58,3 +60,13 @@ class Lake:
     def scratch(self, label: str) -> str:
         """A new folder for intermediate results of one step."""
         return self.table(f"_scratch/{label}-{uuid.uuid4().hex[:10]}")
+
+    @contextmanager
+    def temporary(self, spark: SparkSession, label: str) -> Iterator[str]:
+        """A new folder for intermediate results, removed with all it holds at the end of the block."""
+        made = self.scratch(label)
+        try:
+            yield made
+        finally:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)

@@ -39,6 +39,7 @@ from fxlake.operators import documents as O
 from fxlake.operators import merge, quality, series
 from fxlake.operators.sequence import sequence_ids
 from fxlake.sinks import layers
+from fxlake.sinks.mart import merge_into_mart
 
 STAGING_COLUMNS = ("fx_date", "base", "symbol", "rate", "load_ts", "payload_id", "place")
 MART_COLUMNS = ("fx_date", "base", "symbol", "rate", "change_1d", "change_7d", "load_ts")
@@ -128,13 +129,19 @@ class IncrementalLoader:
         A document that was loaded before keeps its place in the load order.  With ``override`` it takes a new
         place at the end, so that its values win, as in a repair.
         """
+        with self.lake.temporary(self.spark, "load") as scratch:
+            return self._load(landings, load_ts, batch_id, override, scratch)
+
+    def _load(
+        self, landings: DataFrame, load_ts: dt.datetime, batch_id: int | None, override: bool, scratch: str
+    ) -> LoadReport:
         spark, lake = self.spark, self.lake
         replayed = batch_id is not None and self.has_started(batch_id)
         if batch_id is not None and not replayed:
             spark.createDataFrame([(batch_id,)], "batch_id bigint").write.mode("append").parquet(
                 lake.table("started_batches")
             )
-        judged_path = lake.scratch("judged")
+        judged_path = f"{scratch}/judged"
         judged = judged_documents(
             landings.select("payload_id", "file_path", "payload", "file_mtime")
         )
@@ -147,21 +154,21 @@ class IncrementalLoader:
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         self._write_batch(rejected, lake.quarantine, batch_id)
-        self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id)
+        self._append_raw_log(docs.where(F.col("reason").isNull()), load_ts, batch_id, scratch)
 
         placed = rows.join(self._places(docs, override), "payload_id", "left")
         batch = merge.latest_by(
             placed, schemas.KEY, ["place", "file_mtime", "payload_id"], ["rate", "payload_id", "place"]
         ).withColumn("load_ts", F.lit(load_ts))
-        written = self._upsert_staging(batch)
+        written = self._upsert_staging(batch, scratch)
         if self.refresh_mart:
             if not layers.exists(spark, lake.mart):
                 self.rebuild_mart(load_ts)
             elif self.full_refresh:
-                self._upsert_mart(load_ts)
+                merge_into_mart(spark, mart_from_staging(self.staging(), load_ts), lake, load_ts)
             else:
                 touched = written.withColumn("changed", F.lit(True)) if replayed else written
-                self._refresh_mart(touched, load_ts)
+                self._refresh_mart(touched, load_ts, scratch)
         gate = quality.quality_gate(self.staging(), self.mart())
         if self.enforce_gate:
             quality.enforce_gate(gate)
@@ -188,26 +195,26 @@ class IncrementalLoader:
         else:
             writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
-    def _append_raw_log(self, accepted: DataFrame, load_ts: dt.datetime, batch_id: int | None) -> None:
+    def _append_raw_log(self, accepted: DataFrame, load_ts: dt.datetime, batch_id: int | None, scratch: str) -> None:
         earlier = self.raw_log()
         if batch_id is not None:
             earlier = earlier.where(F.col("batch_id").isNull() | (F.col("batch_id") != F.lit(batch_id)))
         last_id = earlier.agg(F.coalesce(F.max("id"), F.lit(0)).alias("m")).first()["m"]
         keys = accepted.select("file_mtime", "payload_id")
-        ids = sequence_ids(self.spark, keys, ["file_mtime", "payload_id"], self.lake.scratch("log_ids"), int(last_id))
+        ids = sequence_ids(self.spark, keys, ["file_mtime", "payload_id"], f"{scratch}/log_ids", int(last_id))
         log = accepted.join(ids.select("payload_id", "id"), "payload_id").select(
             "id", "file_path", F.col("payload").alias("raw_payload"), "payload_id", F.lit(load_ts).alias("load_ts"),
             F.lit(batch_id).cast("bigint").alias("batch_id"),
         )
         self._write_batch(log, self.lake.raw_log, batch_id)
 
-    def _upsert_staging(self, batch: DataFrame) -> DataFrame:
+    def _upsert_staging(self, batch: DataFrame, scratch: str) -> DataFrame:
         """Upsert ``batch`` (one row per key) and return the report of written keys.
 
         Keys that staging holds from a later document are left as they are.
         """
         spark, lake = self.spark, self.lake
-        batch_path = lake.scratch("batch")
+        batch_path = f"{scratch}/batch"
         batch.write.parquet(batch_path)
         batch = spark.read.parquet(batch_path)
         dates = [r["fx_date"] for r in batch.select("fx_date").distinct().collect()]
@@ -234,34 +241,11 @@ class IncrementalLoader:
         if dates:
             merged = merge.upsert(before, batch.select(*STAGING_COLUMNS))
             layers.replace_partitions(
-                spark, merged, lake.staging, lake.scratch("staging"), ["fx_date"], ["base", "symbol"]
+                spark, merged, lake.staging, f"{scratch}/staging", ["fx_date"], ["base", "symbol"]
             )
         return spark.read.parquet(report_path)
 
-    def _upsert_mart(self, load_ts: dt.datetime) -> None:
-        """Recompute changes over all staging; rewrite the dates whose values change."""
-        spark, lake = self.spark, self.lake
-        fresh = mart_from_staging(self.staging(), load_ts)
-        current = self.mart()
-        same = F.lit(True)
-        for c in ("rate", "change_1d", "change_7d"):
-            same = same & F.col(f"n.{c}").eqNullSafe(F.col(f"o.{c}"))
-        diff = (
-            fresh.alias("n")
-            .join(current.alias("o"), list(schemas.KEY), "left")
-            .where(~same)
-            .select("fx_date")
-            .distinct()
-        )
-        dates = [r["fx_date"] for r in diff.collect()]
-        if not dates:
-            return
-        new_rows = fresh.where(F.col("fx_date").isin(dates))
-        kept = current.where(F.col("fx_date").isin(dates))
-        merged = merge.upsert(kept, new_rows.select(*MART_COLUMNS))
-        layers.replace_partitions(spark, merged, lake.mart, lake.scratch("mart"), ["fx_date"], ["base", "symbol"])
-
-    def _refresh_mart(self, written: DataFrame, load_ts: dt.datetime) -> None:
+    def _refresh_mart(self, written: DataFrame, load_ts: dt.datetime, scratch: str) -> None:
         """Recompute only the mart rows a load can change, exactly.
 
         A key that was inserted or changed its rate alters its own changes
@@ -276,7 +260,7 @@ class IncrementalLoader:
         spark, lake = self.spark, self.lake
         changed = written.where((F.col("action") == "insert") | F.col("changed"))
         starts = changed.groupBy(*schemas.PAIR).agg(F.min("fx_date").alias("_from"))
-        starts_path = lake.scratch("starts")
+        starts_path = f"{scratch}/starts"
         starts.write.parquet(starts_path)
         starts = spark.read.parquet(starts_path)
         first = starts.agg(F.min("_from")).first()[0]
@@ -298,7 +282,7 @@ class IncrementalLoader:
         fresh = mart_from_staging(rows, load_ts).join(starts, list(schemas.PAIR)).where(
             F.col("fx_date") >= F.col("_from")
         ).select(*MART_COLUMNS)
-        fresh_path = lake.scratch("mart_rows")
+        fresh_path = f"{scratch}/mart_rows"
         fresh.write.parquet(fresh_path)
         fresh = spark.read.parquet(fresh_path)
         dates = [r["fx_date"] for r in fresh.select("fx_date").distinct().collect()]
@@ -306,4 +290,4 @@ class IncrementalLoader:
             return
         kept = self.mart().where(F.col("fx_date").isin(dates))
         merged = merge.upsert(kept, fresh)
-        layers.replace_partitions(spark, merged, lake.mart, lake.scratch("mart"), ["fx_date"], ["base", "symbol"])
+        layers.replace_partitions(spark, merged, lake.mart, f"{scratch}/mart", ["fx_date"], ["base", "symbol"])

@@ -18,6 +18,7 @@ from fxlake.clock import load_time
 from fxlake.lake import Lake
 from fxlake.operators import merge, quality, series
 from fxlake.sinks import layers
+from fxlake.sinks.mart import merge_into_mart
 from fxlake.sinks.ndjson import TIMESTAMP_FORMAT, write_ndjson
 from fxlake.sources.tables import read_table
 
@@ -88,10 +89,15 @@ def mart_change_consistency(spark: SparkSession, folder: str) -> DataFrame:
     return series.change_inconsistencies(mart(spark, folder))
 
 
-def upsert_mart(spark: SparkSession, folder: str) -> DataFrame:
-    """Changes recomputed over keyed staging, merged into the published mart."""
-    source = series.rate_changes(dedupe_staging(spark, folder))
-    return merge.upsert_mart(mart(spark, folder), source)
+def upsert_mart(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
+    """Changes recomputed over keyed staging, merged into the mart of ``lake``; the mart as it then stands.
+
+    A lake without a mart starts with the published one.  Only the dates whose values change are written.
+    """
+    lake = lake or Lake.fresh(spark, "upsert-mart")
+    if not layers.exists(spark, lake.mart):
+        layers.replace(mart(spark, folder), lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
+    return merge_into_mart(spark, series.rate_changes(dedupe_staging(spark, folder)), lake, load_time())
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
