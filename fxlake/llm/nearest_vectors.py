@@ -2,13 +2,15 @@
 
 Vectors are turned, shifted and projected to a few dimensions in several ways, and a Hilbert curve
 orders each projection.  Near vectors are mostly near on some curve.  Every curve is cut into
-ranges with the same number of rows; a query is compared with the rows of its own range and of
-the two beside it, and the best of all curves are merged.  Scores are exact cosines of the original
-vectors.
+ranges with the same number of rows; a query is compared with the rows some ranges to each side of its
+own, and the best of all curves are merged.  Scores are exact cosines of the original vectors.
 
-The ranges are a fixed share of the table, so recall doesn't fall as the table grows; a small table has
-fewer of them, and one range if it has few rows.  A range with many rows is searched in slices, each a
-task of its own.
+How many curves and how wide a window a table needs depends on how its vectors cluster, so both are
+measured: a hundred of the queries are compared with every row, and the cheapest choice that finds
+`SHARE` of their true neighbours is taken.  Vectors in clusters need a few narrow windows, vectors
+without any structure need most of the table.  The ranges are a share of the table, at least `LEAST_ROWS`
+rows each.  Neighbouring ranges that a window spans are searched together, and many rows in slices,
+each a task of its own.
 
 Defined results: vectors that are null, zero, of another length than most, or hold null or
 non-finite components take no part; equal scores go to the smaller vec_id; rows with the same
@@ -30,7 +32,8 @@ from fxlake.sources.tables import read_table
 from fxlake.sources.workspace import materialise
 
 CURVES = 20
-RANGES = 40
+RANGES = 400
+SAMPLE, SHARE = 100, 0.97
 DIMENSIONS, BITS = 8, 6
 SLICE_ROWS = 20_000
 LEAST_ROWS = 200
@@ -46,25 +49,90 @@ def usable_vectors(rows: DataFrame) -> DataFrame:
     return rows.where(F.size("vector") == (common.n if common else 0))
 
 
+def _lists(values: np.ndarray) -> pa.Array:
+    """A list column with the rows of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(values) + 1, dtype=np.int32) * values.shape[1], values.ravel())
+
+
+def _matrix(column: pa.Array, rows: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(rows, -1)
+
+
+def _unit(x: np.ndarray) -> np.ndarray:
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
+
+
 def curve_places(vectors: DataFrame, curves: int = CURVES) -> DataFrame:
-    """(vec_id, vector, curve, place): every vector's place on each curve."""
+    """(vec_id, vector, places): every vector with its place on each curve."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            x = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, -1)
-            x = x / np.abs(x).max(axis=1, keepdims=True)
-            x = x / np.linalg.norm(x, axis=1, keepdims=True)
+            x, places = _unit(_matrix(batch["vector"], batch.num_rows)), []
             for curve in range(curves):
                 chance = np.random.default_rng(curve)
                 flat = x @ chance.normal(size=(x.shape[1], DIMENSIONS)) + chance.uniform(-0.5, 0.5, DIMENSIONS)
                 cells = np.clip((flat + 4) / 8, 0, 1 - 1e-9) * (1 << BITS)
-                places = hilbert_keys(cells.astype(np.int64), BITS).view(np.int64)
-                yield pa.record_batch(
-                    [batch["vec_id"], batch["vector"], pa.array(np.full(batch.num_rows, curve, np.int32)), pa.array(places)],
-                    ["vec_id", "vector", "curve", "place"])
+                places.append(hilbert_keys(cells.astype(np.int64), BITS).view(np.int64))
+            yield pa.record_batch([batch["vec_id"], batch["vector"], _lists(np.stack(places, axis=1))], ["vec_id", "vector", "places"])
 
-    return vectors.mapInArrow(run, "vec_id long, vector array<double>, curve int, place long")
+    return vectors.mapInArrow(run, "vec_id long, vector array<double>, places array<long>")
+
+
+def curve_ranges(placed: DataFrame, ranges: int) -> DataFrame:
+    """(vec_id, vector, ranges): the range of each curve that a vector lies in, from 0.
+
+    Rows with equal places share a range, whatever their number.
+    """
+    inner = [i / ranges for i in range(1, ranges)] or [1.0]
+    found = placed.select(F.posexplode("places").alias("curve", "place")).groupBy("curve").agg(
+        F.percentile_approx("place", inner, 10_000).alias("cuts")).orderBy("curve").collect()
+    cuts = [np.unique(np.array(r.cuts, np.int64)) for r in found]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                places = _matrix(batch["places"], batch.num_rows)
+                own = np.stack([np.searchsorted(c, places[:, i]) for i, c in enumerate(cuts)], axis=1)
+                yield pa.record_batch([batch["vec_id"], batch["vector"], _lists(own.astype(np.int32))], ["vec_id", "vector", "ranges"])
+
+    return placed.mapInArrow(run, "vec_id long, vector array<double>, ranges array<int>")
+
+
+def choose_windows(ranged: DataFrame, queries, k: int, ranges: int) -> tuple[int, int]:
+    """The number of curves, and of ranges to each side, that find `SHARE` of the true neighbours most cheaply.
+
+    Measured on at most `SAMPLE` queries, each compared with every row.
+    """
+    asked = ranged.where(queries).orderBy(F.xxhash64("vec_id")).limit(SAMPLE).collect()
+    if not asked:
+        return 1, 1
+    ids, own = np.array([r.vec_id for r in asked]), np.array([r.ranges for r in asked])
+    unit = _unit(np.array([r.vector for r in asked]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            near = unit @ _unit(_matrix(batch["vector"], batch.num_rows)).T
+            near[ids[:, None] == batch["vec_id"].to_numpy()] = -np.inf
+            best = np.argsort(-near, axis=1)[:, :k]
+            query = np.repeat(np.arange(len(ids)), best.shape[1])
+            gaps = np.abs(_matrix(batch["ranges"], batch.num_rows)[best.ravel()] - own[query])
+            yield pa.record_batch(
+                [pa.array(query), pa.array(near[query, best.ravel()]), _lists(gaps.astype(np.int32))], ["query", "score", "gaps"])
+
+    order = Window.partitionBy("query").orderBy(F.desc("score"))
+    pairs = ranged.mapInArrow(run, "query long, score double, gaps array<int>").where("score >= -2").withColumn(
+        "rank", F.row_number().over(order)).where(F.col("rank") <= k).select("gaps").collect()
+    if not pairs:
+        return 1, 1
+    nearest = np.minimum.accumulate(np.array([r.gaps for r in pairs]), axis=1)
+    widths = np.maximum(1, np.quantile(nearest, SHARE, axis=0, method="higher")).astype(int)
+    curves = np.arange(1, len(widths) + 1)
+    best = int(np.argmin(curves * np.minimum(2 * widths + 1, ranges)))
+    return best + 1, int(widths[best])
 
 
 def _best(k: int):
@@ -97,21 +165,22 @@ def _best(k: int):
 def nearest_vectors(rows: DataFrame, queries, k: int = 5, curves: int = CURVES, ranges: int = RANGES) -> DataFrame:
     """The k nearest vectors found for each row where the condition `queries` on vec_id holds."""
     placed = materialise(curve_places(usable_vectors(rows), curves), "curve-places")
-    ranges = max(1, min(ranges, placed.where("curve = 0").count() // LEAST_ROWS))
-    inner = [i / ranges for i in range(1, ranges)] or [1.0]
-    # rows with equal places share a range, whatever their number, and count as one cut
-    cuts = placed.groupBy("curve").agg(F.array_distinct(F.percentile_approx("place", inner, 10_000)).alias("cuts"))
-    ranged = placed.join(F.broadcast(cuts), "curve").withColumn(
-        "range", F.size(F.filter("cuts", lambda cut: cut < F.col("place")))).drop("cuts", "place")
-    slices = ranged.groupBy("curve", "range").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices"))
-    stored = ranged.join(F.broadcast(slices), ["curve", "range"]).select(
-        "curve", "range", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int").alias("slice"), "vec_id", "vector",
+    ranges = max(1, min(ranges, placed.count() // LEAST_ROWS))
+    ranged = curve_ranges(placed, ranges)
+    curves, width = choose_windows(ranged, queries, k, ranges)
+    # a window spans a few blocks of neighbouring ranges
+    block = F.lit((width + 1) // 2)
+    spots = ranged.select("vec_id", "vector", F.posexplode(F.slice("ranges", 1, curves)).alias("curve", "range"))
+    blocks = spots.withColumn("block", F.floor(F.col("range") / block).cast("int"))
+    slices = blocks.groupBy("curve", "block").agg(F.ceil(F.count("*") / SLICE_ROWS).cast("int").alias("slices"))
+    stored = blocks.join(F.broadcast(slices), ["curve", "block"]).select(
+        "curve", "block", F.pmod(F.xxhash64("vec_id"), F.col("slices")).cast("int").alias("slice"), "vec_id", "vector",
         F.lit(False).alias("asks"))
-    beside = F.explode(F.array(*(F.col("range") + d for d in (-1, 0, 1))))
-    asking = ranged.where(queries).withColumn("range", beside).join(F.broadcast(slices), ["curve", "range"]).select(
-        "curve", "range", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "vec_id", "vector",
+    spanned = F.sequence(*(F.floor((F.col("range") + d) / block).cast("int") for d in (-width, width)))
+    asking = spots.where(queries).withColumn("block", F.explode(spanned)).join(F.broadcast(slices), ["curve", "block"]).select(
+        "curve", "block", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"), "vec_id", "vector",
         F.lit(True).alias("asks"))
-    found = stored.unionByName(asking).groupBy("curve", "range", "slice").applyInPandas(
+    found = stored.unionByName(asking).groupBy("curve", "block", "slice").applyInPandas(
         _best(k), "query_id long, vec_id long, score double")
     merged = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
