@@ -37,7 +37,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes passages of 50 words or more that an earlier document holds."""
-    left = remove_repeats(docs).where("repeats.n_removed = 0 or repeats.n_removed < repeats.n_words")
+    left = remove_repeats(docs, report="_passages").where("_passages.n_removed = 0 or _passages.n_removed < _passages.n_words")
     return left.select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
 
 

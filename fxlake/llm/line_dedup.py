@@ -113,10 +113,11 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
     kind = dict(docs.dtypes)["doc_id"]
     lines = materialise(line_table(docs, least), "lines")
     place = F.struct("doc_id", "line")
-    wordings = lines.groupBy("wording").agg(F.min(F.struct("doc_id", "line", "version")).alias("first"))
+    wordings = lines.groupBy("wording").agg(
+        F.min(F.struct("doc_id", "line", "version")).alias("first"), F.count("*").alias("n"))
     halves = lines.select(F.explode(F.array_distinct("halves")).alias("half"), "wording")
     shared = halves.groupBy("half").agg(F.min("wording").alias("a"), F.max("wording").alias("b")).where("a <> b").select("half")
-    candidates = halves.join(shared, "half", "left_semi").select("wording").distinct().join(wordings, "wording")
+    candidates = halves.join(shared, "half", "left_semi").select("wording").distinct().join(wordings.drop("n"), "wording")
     wanted = candidates.groupBy("first.doc_id", "first.version").agg(F.collect_set("first.line").alias("lines"))
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("version")).where("text is not null").join(
         wanted, ["doc_id", "version"]).select(
@@ -140,8 +141,9 @@ def repeated_lines(docs: DataFrame, least: int = LEAST_WORDS) -> DataFrame:
         texts.select(F.col("wording").alias("other_wording"), F.col("text").alias("other")), "other_wording").select(
         "wording", F.col("first").alias("earlier"), "text", "other").mapInArrow(
         _close, f"wording long, earlier struct<doc_id: {kind}, line: int>")
-    earliest = wordings.join(near, "wording", "left").select(
-        "wording", F.least(F.struct("first.doc_id", "first.line"), "earlier").alias("earliest"))
+    # written before the join, so that Spark can split the rows of a very common line
+    earliest = materialise(wordings.join(near, "wording", "left").where("n > 1 or earlier is not null").select(
+        "wording", F.least(F.struct("first.doc_id", "first.line"), "earlier").alias("earliest")), "earliest-lines")
     return lines.select("doc_id", "line", "version", "wording").join(earliest, "wording").where(F.col("earliest") < place).groupBy(
         "doc_id", "version").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 

@@ -156,11 +156,12 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     described = materialise(describe_documents(docs), "shingle-counts")
     known = described.where("doc_id is not null and shingle_set is not null")
     owners = known.groupBy("doc_id").agg(F.min("shingle_set").alias("shingle_set"))
-    first = owners.groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id"))
+    # tables reduced by a key are written before the join on it: Spark can then split a key with very many rows
+    first = materialise(owners.groupBy("shingle_set").agg(F.min("doc_id").alias("doc_id")), "first-of-sets")
     distinct = known.join(first, ["doc_id", "shingle_set"], "left_semi")
     members = distinct.select("doc_id", F.explode("keys").alias("key"))
     blocks = members.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    shared = materialise(members.join(blocks.select("key", "head"), "key"), "shared-blocks")
+    shared = materialise(members.join(materialise(blocks.select("key", "head"), "blocks"), "key"), "shared-blocks")
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,7 +186,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         "doc_id", "key", F.coalesce("component", "doc_id").alias("component"))
     mixed = labelled.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("a"), F.max("component").alias("b")).where(
         "a < b").select("key", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
-    rows = materialise(labelled.join(mixed, "key"), "mixed-blocks")
+    rows = materialise(labelled.join(materialise(mixed, "mixed-keys"), "key"), "mixed-blocks")
     tasks = max(1, rows.count() // PART_ROWS)
     # a large block meets itself part by part; many small ones go together
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts")).cast("int")
@@ -197,8 +198,9 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     more = _verified(pairs, sets)
 
     reached = connected_components(links.unionByName(more)).withColumnRenamed("node", "first")
-    classes = owners.join(first.withColumnRenamed("doc_id", "first"), "shingle_set").join(reached, "first", "left").select(
-        "doc_id", F.coalesce("component", "first").alias("component"))
+    of_set = first.withColumnRenamed("doc_id", "first").join(reached, "first", "left").select(
+        "shingle_set", F.coalesce("component", "first").alias("component"))
+    classes = owners.join(of_set, "shingle_set").select("doc_id", "component")
     return described.select("doc_id", "n_shingles").join(classes, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
 

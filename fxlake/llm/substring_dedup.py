@@ -138,17 +138,17 @@ def _kept(words: Words, row: int, spans: list[dict]) -> np.ndarray:
     return np.cumsum(edge[:-1]) == 0
 
 
-def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """`docs` without the repeated words, and a column `repeats` (n_words, n_removed, kept_sha256).
+def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, report: str = "repeats") -> DataFrame:
+    """`docs` without the repeated words, and a column `report` (n_words, n_removed, kept_sha256).
 
-    A text that loses words comes back as its other words, with the white space that stood before
+    A column of `docs` with that name is replaced.  A text that loses words comes back as its other words, with the white space that stood before
     each.  The digest is of the kept words joined by single spaces.
     """
     counts = pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept_sha256", pa.string())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            given, spans, texts, repeats = batch["text"], batch["repeats"], [], []
+            given, spans, texts, repeats = batch["text"], batch[report], [], []
             for words in words_of(given):
                 data = words.data.tobytes()
                 for row in range(words.rows):
@@ -164,15 +164,15 @@ def remove_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
                     joined = b" ".join([data[i:j] for i, j in zip(starts.tolist(), ends.tolist(), strict=True)])
                     repeats.append((int(b - a), int(b - a) - len(starts), hashlib.sha256(joined).hexdigest()))
             columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-            columns |= {"text": pa.array(texts, pa.string()), "repeats": pa.array(repeats, counts)}
+            columns |= {"text": pa.array(texts, pa.string()), report: pa.array(repeats, counts)}
             yield pa.record_batch(list(columns.values()), list(columns))
 
-    docs = docs.drop("repeats")
+    docs = docs.drop(report)
     spans = repeated_spans(docs, size).alias("found")
     same = (F.col("d.doc_id") == F.col("found.doc_id")) & (F.xxhash64("d.text") == F.col("found.version"))
     kind = T.StructType().add("n_words", "long").add("n_removed", "long").add("kept_sha256", "string")
-    return docs.alias("d").join(spans, same, "left").select("d.*", F.col("found.spans").alias("repeats")).mapInArrow(
-        run, T.StructType([*docs.schema, T.StructField("repeats", kind)]))
+    return docs.alias("d").join(spans, same, "left").select("d.*", F.col("found.spans").alias(report)).mapInArrow(
+        run, T.StructType([*docs.schema, T.StructField(report, kind)]))
 
 
 def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:

@@ -44,3 +44,9 @@ def test_text_left_keeps_its_white_space_and_columns(spark):
     assert out.columns == [*docs.columns, "repeats"]
     assert {r.doc_id: r.text for r in out.collect()} == {1: f"a\nb {shared} c", 2: "x\ty\n\nz"}
     assert remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_a_column_named_like_the_report_survives_under_another_name(spark):
+    docs = documents(spark, [(1, "a b"), (2, None)]).withColumnRenamed("key", "repeats")
+    rows = remove_repeats(docs, report="counts").collect()
+    assert [r.repeats for r in rows] == ["k", "k"] and sorted(r.counts.n_words for r in rows) == [0, 2]
