@@ -92,12 +92,18 @@ def mart_change_consistency(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_mart(spark: SparkSession, folder: str, lake: Lake | None = None) -> DataFrame:
     """Changes recomputed over keyed staging, merged into the mart of ``lake``; the mart as it then stands.
 
-    A lake without a mart starts with the published one.  Only the dates whose values change are written.
+    Only the dates whose values change are written.  A lake without a mart starts with the published one, and
+    every date of it is written once, already merged.
     """
     lake = lake or Lake.fresh(spark, "upsert-mart")
-    if not layers.exists(spark, lake.mart):
-        layers.replace(mart(spark, folder), lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
-    return merge_into_mart(spark, series.rate_changes(dedupe_staging(spark, folder)), lake, load_time())
+    source = series.rate_changes(dedupe_staging(spark, folder))
+    if layers.exists(spark, lake.mart):
+        return merge_into_mart(spark, source, lake, load_time())
+    fresh = source.withColumn("load_ts", F.lit(load_time())).withColumn("refreshed", F.lit(True))
+    merged = merge.upsert(mart(spark, folder).withColumn("refreshed", F.lit(False)), fresh)
+    layers.replace(merged, lake.mart, partition_by=["fx_date"], sort_by=["base", "symbol"])
+    return spark.read.schema(merged.schema).parquet(lake.mart).select(
+        *schemas.KEY, "rate", "change_1d", "change_7d", "refreshed")
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
