@@ -1,7 +1,10 @@
 import hashlib
 import random
 
-from fxlake.llm.substring_dedup import remove_repeats
+import pytest
+
+from fxlake.llm.substring_dedup import remove_repeats, repeated_spans
+from fxlake.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.rows import ODD_ROWS, documents, sentence, words
 
 
@@ -50,3 +53,33 @@ def test_a_column_named_like_the_report_survives_under_another_name(spark):
     docs = documents(spark, [(1, "a b"), (2, None)]).withColumnRenamed("key", "repeats")
     rows = remove_repeats(docs, report="counts").collect()
     assert [r.repeats for r in rows] == ["k", "k"] and sorted(r.counts.n_words for r in rows) == [0, 2]
+
+
+def test_automaton_finds_the_longest_shared_stretches():
+    rng = random.Random(5)
+    for _ in range(300):
+        texts = ["".join(rng.choices("ab", k=rng.randrange(12))) for _ in range(3)]
+        text, automaton = "".join(rng.choices("abc", k=15)), SuffixAutomaton()
+        for t in texts:
+            automaton.add(t)
+        held = {(i, n) for i in range(15) for n in range(2, 16 - i) if any(text[i : i + n] in t for t in texts)}
+        assert sorted(automaton.spans(text, 2)) == sorted(
+            (i, n) for i, n in held if (i - 1, n + 1) not in held and (i, n + 1) not in held)
+
+
+@pytest.mark.parametrize("automaton_words", [0, 300, 100_000])
+def test_spans_do_not_depend_on_the_size_of_automata(spark, automaton_words):
+    rng = random.Random(6)
+    passage = sentence(rng, 40)
+    rows = [(i, " ".join([*sentence(rng, 9), *passage[rng.randrange(9) :], *sentence(rng, 5)])) for i in range(60)]
+    # the same document may repeat itself, under one doc_id or in one text
+    rows += [(60, " ".join(passage * 3)), (60, " ".join(passage * 2)), (61, " ".join(passage * 4))]
+    size, first = 20, {}
+    for doc_id, text in rows:
+        for i in range(len(text.split()) - size + 1):
+            key = tuple(text.split()[i : i + size])
+            first[key] = min(first.get(key, doc_id), doc_id)
+    want = {(doc_id, i + k) for doc_id, text in rows for i in range(len(text.split()) - size + 1)
+            if first[tuple(text.split()[i : i + size])] < doc_id for k in range(size)}
+    found = repeated_spans(documents(spark, rows), size, automaton_words).collect()
+    assert {(r.doc_id, s.first + k) for r in found for s in r.spans for k in range(s.n)} == want
