@@ -8,6 +8,9 @@ comes from enough of the host's pages, it is boilerplate.  Only the first words
 so Spark groups suffixes by them, which splits even the largest host over many tasks.
 A block is kept unless repeated runs cover most of its words.
 
+A host's pages also tell which blocks of an article are no part of it, such as adverts and notices
+whose names say nothing: those of some length that most of its pages hold word for word.
+
 Pages count by their text: a text under several urls of a host is one page, and no copy loses it.
 
 Defined results: a page that is null or has no text of its own gives an empty string; a null
@@ -21,10 +24,11 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fxlake.sources.tables import read_table
+from fxlake.sources.workspace import materialise
 
 RUN_WORDS = 8
 """Words that pages must share for a run to count as repeated."""
@@ -33,6 +37,12 @@ LEAST_PAGES = 3
 LEAST_SHARE = 0.01
 """Pages that must hold a repeated run: so many, and so large a part of the host's."""
 
+NOTICE_PAGES = 10
+NOTICE_SHARE = 0.5
+"""Pages that must hold a block of an article before it counts as a notice: so many, and more than this part of the host's.
+
+Articles quote each other and are published in several versions, so fewer pages prove nothing."""
+
 _ATTRIBUTES = r"""(?:=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
 """What stands in a tag after its name; a quote opens a value only after an equals sign."""
 
@@ -146,6 +156,33 @@ def parse_pages(pages: DataFrame) -> DataFrame:
         run, f"page_id {dict(pages.dtypes)['page_id']}, url string, blocks array<struct<kind: string, text: string>>")
 
 
+def _host() -> Column:
+    """Hash of the host that a url names."""
+    return F.xxhash64(F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit("")))
+
+
+def _content() -> Column:
+    """Hash of all blocks that may be the page's own text."""
+    return F.xxhash64(F.filter("blocks", lambda b: b["kind"] != "frame"))
+
+
+def without_notices(parsed: DataFrame, least: int = RUN_WORDS) -> DataFrame:
+    """`parsed` without the blocks of `least` words or more in articles that most pages of their host hold."""
+    long = lambda b: (b["kind"] == "article") & (F.size(F.split(b["text"], " ")) >= least)
+    pages = parsed.select(_host().alias("host"), _content().alias("content"), "blocks")
+    counts = pages.select("host", "content").distinct().groupBy("host").agg(F.count("*").alias("pages")).where(F.col("pages") >= NOTICE_PAGES)
+    held = (
+        pages.select("host", "content", F.explode(F.transform(F.filter("blocks", long), lambda b: F.xxhash64(b["text"]))).alias("block"))
+        .distinct().groupBy("host", "block").agg(F.count("*").alias("n")).where(F.col("n") >= NOTICE_PAGES))
+    # more than half of the pages hold each, so a host has at most twice as many as a page has blocks
+    notices = materialise(
+        held.join(counts, "host").where(F.col("n") > NOTICE_SHARE * F.col("pages")).groupBy("host").agg(F.collect_set("block").alias("notices")),
+        "notices")
+    own = F.filter("blocks", lambda b: ~(long(b) & F.array_contains("notices", F.xxhash64(b["text"]))))
+    return parsed.withColumn("host", _host()).join(notices, "host", "left").select(
+        "page_id", "url", F.when(F.col("notices").isNull(), F.col("blocks")).otherwise(own).alias("blocks"))
+
+
 def repeated_runs(parsed: DataFrame, size: int = RUN_WORDS) -> DataFrame:
     """(page_id, version, place) of each word outside articles that a run repeated on another page begins with.
 
@@ -153,10 +190,8 @@ def repeated_runs(parsed: DataFrame, size: int = RUN_WORDS) -> DataFrame:
     the same page_id.
     """
     outside = F.filter("blocks", lambda b: b["kind"] != "article")
-    own = F.filter("blocks", lambda b: b["kind"] != "frame")
-    host = F.coalesce(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1), F.lit(""))
     streams = parsed.select(
-        "page_id", F.xxhash64("blocks").alias("version"), F.xxhash64(host).alias("host"), F.xxhash64(own).alias("content"),
+        "page_id", F.xxhash64("blocks").alias("version"), _host().alias("host"), _content().alias("content"),
         F.exists("blocks", lambda b: b["kind"] == "loose").alias("loose"),
         F.split(F.array_join(F.transform(outside, lambda b: b["text"]), " "), " ").alias("words"))
     # the last words of a stream begin no run of the whole size
@@ -173,7 +208,7 @@ def repeated_runs(parsed: DataFrame, size: int = RUN_WORDS) -> DataFrame:
 
 def extract_text(pages: DataFrame, size: int = RUN_WORDS) -> DataFrame:
     """page_id, url and the main text of every page, its blocks joined by blank lines."""
-    parsed = parse_pages(pages)
+    parsed = without_notices(materialise(parse_pages(pages), "parsed-pages"), size)
     joined = lambda blocks: F.array_join(F.transform(blocks, lambda b: b["text"]), "\n\n")
     loose = F.exists("blocks", lambda b: b["kind"] == "loose")
     settled = parsed.where(~loose).select(

@@ -67,3 +67,16 @@ def test_only_what_many_pages_of_a_host_hold_goes(spark):
     got = {r.page_id: r.text for r in extract_text(pages).collect()}
     assert got == {i: f"{text}\n\n{quote}" if i < 3 else text for i, text in enumerate(prose)} | {
         1000 + i: prose[0] for i in range(5)}
+
+
+def test_notices_inside_articles_go_and_shared_passages_stay(spark):
+    rng = random.Random(5)
+    # made-up articles: an advert on most pages, under a name that says nothing, and a passage on some
+    advert, shared = "Order now and save ten percent on all of our books", " ".join(sentence(rng, 20))
+    prose = [" ".join(sentence(rng, 30)) for _ in range(30)]
+    rows = [(i, f"http://big/{i}", f"<article><h1>Head</h1><p>{text}</p>{f'<div class=x1>{advert}</div>' if i % 4 else ''}"
+             f"{f'<p>{shared}</p>' if i < 12 else ''}</article>") for i, text in enumerate(prose)]
+    rows += [(100 + i, f"http://small/{i}", f"<article><p>{prose[i]}</p><p>{shared}</p></article>") for i in range(5)]
+    got = {r.page_id: r.text for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "\n\n".join(["Head", text, *[shared][: i < 12]]) for i, text in enumerate(prose)} | {
+        100 + i: f"{prose[i]}\n\n{shared}" for i in range(5)}
